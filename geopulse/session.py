@@ -73,3 +73,37 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers (like ``--py-files``).
+
+    Nothing happens when the package is installed where workers already find
+    it; otherwise it is zipped once per application and added with
+    ``addPyFile``.
+    """
+    import importlib.util
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = Path(__file__).resolve().parent
+    if "site-packages" in pkg_dir.parts or "dist-packages" in pkg_dir.parts:
+        _SHIPPED.add(key)
+        return
+    spec_ok = importlib.util.find_spec("geopulse") is not None
+    if not spec_ok:
+        raise RuntimeError("geopulse package not importable")
+    target_dir = run_dir(spark, "py-files").replace("file:", "", 1)
+    zpath = os.path.join(target_dir, "geopulse.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg_dir.rglob("*.py"):
+            zf.write(f, f.relative_to(pkg_dir.parent).as_posix())
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
