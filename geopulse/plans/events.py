@@ -168,3 +168,9 @@ def approx_tone_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = PR.approx_quantiles(read_events(spark, root), "ActionGeo_CountryCode", "AvgTone", [0.25, 0.5, 0.75])
     return q.select(F.col("ActionGeo_CountryCode").alias("country"), "n",
                     F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"), F.col("__q")[2].alias("q75"))
+
+
+def clean_code_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Code-book descriptions normalised to lower-case letters and single spaces."""
+    from geopulse.functions.text import clean_text
+    return read_event_codes(spark, root).select("code", clean_text("description").alias("clean"))
