@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geopulse.operators.grouped import spread_by_key
 from geopulse.session import ship_package
 
 
@@ -72,7 +73,7 @@ def pacf(df: DataFrame, key: str, order: str, value: str, lags: int = 20) -> Dat
                              "pacf": [v for _, v in vals], "band": [band] * len(vals)})
 
     ship_package(df.sparkSession)
-    out = s.groupBy("key").applyInPandas(per_key, "key string, lag int, pacf double, band double")
+    out = spread_by_key(s, ["key"]).groupBy("key").applyInPandas(per_key, "key string, lag int, pacf double, band double")
     return out.withColumnRenamed("key", key)
 
 
@@ -157,4 +158,4 @@ def arma_by_key(df: DataFrame, key: str, order: str, diff: str, level_log: str,
                              "theta": [fit["theta"]], "sigma2": [fit["sigma2"]], "rmse": [rmse]})
 
     ship_package(df.sparkSession)
-    return s.groupBy("key").applyInPandas(per_key, schema).withColumnRenamed("key", key)
+    return spread_by_key(s, ["key"]).groupBy("key").applyInPandas(per_key, schema).withColumnRenamed("key", key)

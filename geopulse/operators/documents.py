@@ -80,12 +80,22 @@ def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
 
 
 def multi_hot(theme_docs: DataFrame, vocab: list[str]) -> DataFrame:
-    """One 0/1 flag per vocabulary theme for each document (repeats still give 1)."""
-    vocab_arr = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
-    pieces = P.split_list("THEMES", ";")
-    flags = F.transform(vocab_arr, lambda v: F.array_contains(pieces, v).cast("int"))
-    return theme_docs.select("doc_date", F.col("THEMES").alias("themes"), F.col("TONE").alias("tone"),
-                             flags.alias("flags"))
+    """One 0/1 flag per vocabulary theme for each document (repeats still give 1).
+
+    A binary ``CountVectorizerModel`` over the fixed vocabulary looks each
+    piece up in a hash map on the executors; the sparse result is expanded to
+    the dense flag array the feature table stores.
+    """
+    from pyspark.ml.feature import CountVectorizerModel
+    from pyspark.ml.functions import vector_to_array
+
+    pieces = theme_docs.select("doc_date", F.col("THEMES").alias("themes"), F.col("TONE").alias("tone"),
+                               P.split_list("THEMES", ";").alias("__pieces"))
+    if not vocab:
+        return pieces.select("doc_date", "themes", "tone", F.array().cast("array<int>").alias("flags"))
+    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="__pieces", outputCol="__v", binary=True)
+    return cv.transform(pieces).select("doc_date", "themes", "tone",
+                                       vector_to_array("__v").cast("array<int>").alias("flags"))
 
 
 def label_documents(docs: DataFrame, labels: DataFrame, id_col: str, keep: list[str],

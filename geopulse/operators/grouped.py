@@ -42,7 +42,22 @@ def for_each_key(df: DataFrame, key: str | list[str], fn: Callable[[pd.DataFrame
             return pd.DataFrame([row], columns=names)
         return res.reindex(columns=names)
 
-    return df.groupBy(*keys).applyInPandas(run, out_schema)
+    return spread_by_key(df, keys).groupBy(*keys).applyInPandas(run, out_schema)
+
+
+def spread_by_key(df: DataFrame, keys: list[str], per_core: int = 4) -> DataFrame:
+    """Range-partition ``df`` by ``keys`` into a fixed number of partitions before a grouped fit.
+
+    Grouped fits move little data but do a lot of work per key; left to
+    itself, adaptive execution would coalesce such a small shuffle into very
+    few tasks and run the keys one after another.  An explicit partition
+    count is kept as is.  The count is the number of distinct keys, capped at
+    ``per_core`` partitions per core of the application; range boundaries
+    (unlike hashing) give each partition about the same number of keys.
+    """
+    cap = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    n_keys = df.select(*keys).distinct().limit(cap).count()
+    return df.repartitionByRange(max(1, min(n_keys, cap)), *keys)
 
 
 def report_row(pdf: pd.DataFrame, keys: list[str], names: list[str], status: str) -> pd.DataFrame:
