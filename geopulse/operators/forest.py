@@ -4,9 +4,13 @@ MLlib fits one model per job, so fitting a forest for each of hundreds of
 countries would run hundreds of jobs one after another.  Instead each
 country's rows (one per day, so a few hundred) go to one task through a
 grouped pandas function, and this vectorised NumPy forest fits there.
-Trees are CART regression trees on squared error with bootstrap samples;
-every leaf predicts the mean of its training targets, so predictions always
-lie within the training range.
+
+Trees are CART regression trees on squared error, grown on bootstrap
+samples.  All trees of a chunk grow together, one depth level at a time:
+each feature column is sorted once per level with samples grouped by their
+node, so every candidate split of every node of every tree is scored by one
+set of cumulative sums.  Every leaf predicts the mean of its training
+targets, so predictions always lie within the training range.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_TREE_CHUNK = 25
+
 
 @dataclass(frozen=True)
 class ForestParams:
@@ -44,128 +50,163 @@ def _n_features(p: int, spec) -> int:
     return max(1, min(p, int(spec)))
 
 
-class _Tree:
-    __slots__ = ("feature", "threshold", "left", "right", "value", "gain")
-
-    def __init__(self):
-        self.feature, self.threshold, self.left, self.right, self.value, self.gain = [], [], [], [], [], []
-
-    def add(self, value: float) -> int:
-        self.feature.append(-1)
-        self.threshold.append(0.0)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.value.append(value)
-        self.gain.append(0.0)
-        return len(self.value) - 1
-
-    def freeze(self):
-        self.feature = np.asarray(self.feature, dtype=np.int64)
-        self.threshold = np.asarray(self.threshold, dtype=float)
-        self.left = np.asarray(self.left, dtype=np.int64)
-        self.right = np.asarray(self.right, dtype=np.int64)
-        self.value = np.asarray(self.value, dtype=float)
-        self.gain = np.asarray(self.gain, dtype=float)
-        return self
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=np.int64)
-        while True:
-            f = self.feature[node]
-            inner = f >= 0
-            if not inner.any():
-                return self.value[node]
-            rows = np.nonzero(inner)[0]
-            go_left = X[rows, f[rows]] <= self.threshold[node[rows]]
-            node[rows] = np.where(go_left, self.left[node[rows]], self.right[node[rows]])
-
-
-def _best_split(X: np.ndarray, y: np.ndarray, feats: np.ndarray, min_leaf: int):
-    """Best (feature, threshold, sse) over ``feats`` for squared error, or None."""
-    n = len(y)
-    xs = X[:, feats]
-    order = np.argsort(xs, axis=0, kind="stable")
-    xs_sorted = np.take_along_axis(xs, order, axis=0)
-    ys = y[order]
-    csum = np.cumsum(ys, axis=0)
-    csum2 = np.cumsum(ys * ys, axis=0)
-    tot, tot2 = csum[-1], csum2[-1]
-    i = np.arange(1, n)  # left size
-    left_sum, left_sq = csum[:-1], csum2[:-1]
-    nl = i[:, None].astype(float)
-    nr = (n - i)[:, None].astype(float)
-    sse = (left_sq - left_sum ** 2 / nl) + ((tot2 - left_sq) - (tot - left_sum) ** 2 / nr)
-    valid = (xs_sorted[1:] > xs_sorted[:-1]) & (nl >= min_leaf) & (nr >= min_leaf)
-    if not valid.any():
-        return None
-    sse = np.where(valid, sse, np.inf)
-    flat = int(np.argmin(sse))
-    row, col = divmod(flat, sse.shape[1])
-    thr = 0.5 * (xs_sorted[row, col] + xs_sorted[row + 1, col])
-    if not thr < xs_sorted[row + 1, col]:
-        thr = xs_sorted[row, col]
-    return int(feats[col]), float(thr), float(sse[row, col])
-
-
-def fit_tree(X: np.ndarray, y: np.ndarray, params: ForestParams, rng: np.random.Generator) -> _Tree:
-    tree = _Tree()
-    p = X.shape[1]
+def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.Generator):
+    """Grow one chunk of trees on bootstrap samples ``Xb`` (T x n x p), ``yb`` (T x n).
+
+    Nodes use heap numbering (children of k are 2k+1 and 2k+2).  Returns
+    arrays of shape (T, M): split feature (-1 for leaves), threshold, node
+    value and impurity decrease.
+    """
+    T, n, p = Xb.shape
+    D = params.max_depth
+    M = 2 ** (D + 1) - 1
+    feature = np.full((T, M), -1, dtype=np.int64)
+    threshold = np.zeros((T, M))
+    value = np.zeros((T, M))
+    gain = np.zeros((T, M))
     k = _n_features(p, params.max_features)
-    root = tree.add(float(y.mean()))
-    stack = [(root, np.arange(len(y)), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        n = len(idx)
-        if depth >= params.max_depth or n < params.min_samples_split or n < 2 * params.min_samples_leaf:
-            continue
-        yy = y[idx]
-        parent_sse = float(((yy - yy.mean()) ** 2).sum())
-        if parent_sse <= 0.0:
-            continue
-        feats = np.arange(p) if k >= p else np.sort(rng.choice(p, k, replace=False))
-        best = _best_split(X[idx], yy, feats, params.min_samples_leaf)
-        if best is None or best[2] >= parent_sse:
-            continue
-        f, thr, sse = best
-        mask = X[idx, f] <= thr
-        li, ri = idx[mask], idx[~mask]
-        tree.feature[node], tree.threshold[node], tree.gain[node] = f, thr, parent_sse - sse
-        left = tree.add(float(y[li].mean()))
-        right = tree.add(float(y[ri].mean()))
-        tree.left[node], tree.right[node] = left, right
-        stack.append((left, li, depth + 1))
-        stack.append((right, ri, depth + 1))
-    return tree.freeze()
+    allowed = (np.argsort(rng.random((T, M, p)), axis=2) < k) if k < p else None
+    tix = np.arange(T)[:, None]
+    node = np.zeros((T, n), dtype=np.int64)
+    value[:, 0] = yb.mean(axis=1)
+    order = np.argsort(Xb, axis=1, kind="stable")
+    pos = np.arange(n)
+    # Flat-index bases: element (t, i, j) of a T x n x p array is at t*n*p + i*p + j.
+    b3 = (np.arange(T) * n * p)[:, None, None]
+    b2 = (np.arange(T) * n)[:, None, None]
+    jj = np.arange(p)[None, None, :]
+    Xf, yf = Xb.ravel(), yb.ravel()
+    small = np.int8 if M < 127 else np.int16
+    for depth in range(D):
+        # Group each sorted column by node, keeping value order inside a node
+        # (a stable radix sort of small node numbers).
+        node_sorted = np.take(node.ravel(), b2 + order).astype(small)
+        g = np.argsort(node_sorted, axis=1, kind="stable")
+        lin = b3 + g * p + jj
+        order = np.take(order.ravel(), lin)
+        seg = np.take(node_sorted.ravel(), lin)[:, :, 0].astype(np.int64)
+        xs = np.take(Xf, b3 + order * p + jj)
+        ys = np.take(yf, b2 + order)
+        cs = np.cumsum(ys, axis=1)
+        csf = cs.ravel()
+        start_flag = np.ones((T, n), dtype=bool)
+        start_flag[:, 1:] = seg[:, 1:] != seg[:, :-1]
+        start = np.maximum.accumulate(np.where(start_flag, pos, 0), axis=1)
+        end_flag = np.ones((T, n), dtype=bool)
+        end_flag[:, :-1] = start_flag[:, 1:]
+        end = np.minimum.accumulate(np.where(end_flag, pos, n - 1)[:, ::-1], axis=1)[:, ::-1]  # last index
+        before = np.where((start > 0)[:, :, None],
+                          np.take(csf, b3 + np.maximum(start - 1, 0)[:, :, None] * p + jj), 0.0)
+        tot = np.take(csf, b3 + end[:, :, None] * p + jj) - before
+        ls = cs - before
+        nl = (pos[None, :] - start + 1).astype(float)[:, :, None]
+        nr = (end - pos[None, :]).astype(float)[:, :, None]
+        size = end - start + 1
+        # A node's squared error after a split is its total sum of squares minus
+        # ls^2/nl + rs^2/nr, so the best split maximises that score.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = ls * ls / nl + (tot - ls) ** 2 / nr
+        nxt = np.concatenate([xs[:, 1:], xs[:, -1:]], axis=1)
+        level_lo, level_hi = 2 ** depth - 1, 2 ** (depth + 1) - 1
+        active = ((seg >= level_lo) & (seg < level_hi) & (size >= params.min_samples_split)
+                  & (size >= 2 * params.min_samples_leaf))
+        valid = (active[:, :, None] & (nl >= params.min_samples_leaf) & (nr >= params.min_samples_leaf)
+                 & (nxt > xs))
+        if allowed is not None:
+            valid &= allowed[tix, seg]
+        score = np.where(valid, score, -np.inf)
+        best_j = np.argmax(score, axis=2)
+        row_max = np.take_along_axis(score, best_j[:, :, None], axis=2)[:, :, 0]
+        flat_starts = np.flatnonzero(start_flag.ravel())
+        seg_max = np.maximum.reduceat(row_max.ravel(), flat_starts)
+        lengths = np.diff(np.append(flat_starts, T * n))
+        cand = np.where(row_max.ravel() == np.repeat(seg_max, lengths), np.arange(T * n), T * n)
+        first = np.minimum.reduceat(cand, flat_starts)
+        st_t, st_i = np.divmod(flat_starts, n)
+        flat_node = (tix * M + node).ravel()
+        node_sum = np.bincount(flat_node, weights=yb.ravel(), minlength=T * M)
+        node_sq = np.bincount(flat_node, weights=(yb * yb).ravel(), minlength=T * M)
+        node_cnt = np.bincount(flat_node, minlength=T * M)
+        seg_flat = st_t * M + seg[st_t, st_i]
+        parent_sse = node_sq[seg_flat] - node_sum[seg_flat] ** 2 / np.maximum(node_cnt[seg_flat], 1)
+        best_sse = node_sq[seg_flat] - seg_max
+        split = np.isfinite(seg_max) & (best_sse < parent_sse) & (parent_sse > 0)
+        if not split.any():
+            break
+        at = first[split]
+        t_idx, i_idx = np.divmod(at, n)
+        j_idx = best_j[t_idx, i_idx]
+        k_idx = seg[t_idx, i_idx]
+        lo_x, hi_x = xs[t_idx, i_idx, j_idx], xs[t_idx, i_idx + 1, j_idx]
+        thr = 0.5 * (lo_x + hi_x)
+        thr = np.where(thr < hi_x, thr, lo_x)
+        feature[t_idx, k_idx] = j_idx
+        threshold[t_idx, k_idx] = thr
+        gain[t_idx, k_idx] = parent_sse[split] - best_sse[split]
+        # Move the samples of split nodes to their children.
+        f_node = feature[tix, node]
+        is_split = np.zeros((T, M), dtype=bool)
+        is_split[t_idx, k_idx] = True
+        moving = is_split[tix, node]
+        xv = np.take(Xf, (b2[:, :, 0] + np.arange(n)[None, :]) * p + np.maximum(f_node, 0))
+        go_left = xv <= threshold[tix, node]
+        node = np.where(moving, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
+        flat = (tix * M + node).ravel()
+        sums = np.bincount(flat, weights=yb.ravel(), minlength=T * M).reshape(T, M)
+        counts = np.bincount(flat, minlength=T * M).reshape(T, M)
+        children = np.zeros((T, M), dtype=bool)
+        children[t_idx, 2 * k_idx + 1] = True
+        children[t_idx, 2 * k_idx + 2] = True
+        value = np.where(children & (counts > 0), sums / np.maximum(counts, 1), value)
+    return feature, threshold, value, gain
 
 
 class Forest:
     """A fitted forest: ``predict`` averages the trees; ``importances`` sum to 1."""
 
-    def __init__(self, trees: list[_Tree], n_features: int):
-        self.trees = trees
+    def __init__(self, chunks: list[tuple], n_features: int, depth: int):
+        self.chunks = chunks
         self.n_features = n_features
+        self.depth = depth
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=float)
-        return np.mean([t.predict(X) for t in self.trees], axis=0)
+        m = len(X)
+        total, trees = np.zeros(m), 0
+        rows = np.arange(m)[None, :]
+        for feature, threshold, value, _ in self.chunks:
+            T = feature.shape[0]
+            tix = np.arange(T)[:, None]
+            node = np.zeros((T, m), dtype=np.int64)
+            for _ in range(self.depth):
+                f = feature[tix, node]
+                inner = f >= 0
+                xv = X[rows.repeat(T, 0), np.maximum(f, 0)]
+                node = np.where(inner, np.where(xv <= threshold[tix, node], 2 * node + 1, 2 * node + 2), node)
+            total += value[tix, node].sum(axis=0)
+            trees += T
+        return total / trees
 
     def importances(self) -> np.ndarray:
         imp = np.zeros(self.n_features)
-        for t in self.trees:
-            inner = t.feature >= 0
-            np.add.at(imp, t.feature[inner], t.gain[inner])
-        total = imp.sum()
-        return imp / total if total > 0 else imp
+        for feature, _, _, gain in self.chunks:
+            inner = feature >= 0
+            np.add.at(imp, feature[inner], gain[inner])
+        s = imp.sum()
+        return imp / s if s > 0 else imp
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, params: ForestParams, seed: int) -> Forest:
-    """Fit ``params.n_trees`` trees on bootstrap samples of (X, y)."""
+    """Fit ``params.n_trees`` trees on bootstrap samples of (X, y), in chunks of trees."""
     X = np.asarray(X, dtype=float)
     y = np.asarray(y, dtype=float)
     rng = np.random.default_rng(seed)
     n = len(y)
-    trees = []
-    for _ in range(params.n_trees):
-        idx = rng.integers(0, n, n) if params.bootstrap else np.arange(n)
-        trees.append(fit_tree(X[idx], y[idx], params, rng))
-    return Forest(trees, X.shape[1])
+    chunks = []
+    left = params.n_trees
+    while left > 0:
+        T = min(_TREE_CHUNK, left)
+        boot = rng.integers(0, n, (T, n)) if params.bootstrap else np.tile(np.arange(n), (T, 1))
+        chunks.append(_grow(X[boot], y[boot], params, rng))
+        left -= T
+    return Forest(chunks, X.shape[1], params.max_depth)
