@@ -114,10 +114,12 @@ def labelled_documents(spark: SparkSession, root: str, labels: DataFrame | None
     if labels is None:
         from geopulse.plans.themes import theme_labels
         labels = theme_labels(spark, root).select("theme", F.col("cluster_name").alias("label"))
+    labels = labels.select("theme", "label").persist()
     kept = kept_documents(spark, root)
     lab = D.label_documents(kept, labels, "record_id", ["doc_date", "country", "tone_avg"])
     out = out or f"{run_dir(spark, 'labelled_documents')}/labelled"
     write_table(lab.select("doc_date", "country", "tone_avg", "themes", "labels"), out)
+    labels.unpersist()
     return spark.read.parquet(out)
 
 

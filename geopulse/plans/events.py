@@ -30,7 +30,7 @@ def events_silver(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """
     out = out or f"{run_dir(spark, 'events_silver')}/silver_events"
     silver = silver_events(spark, root)
-    write_table(silver, out, partition_by=["event_date"], range_keys=["event_date", "GLOBALEVENTID"])
+    write_table(silver, out, partition_by=["event_date"])
     return spark.read.schema(SILVER_EVENT_SCHEMA).parquet(out)
 
 

@@ -77,11 +77,23 @@ def stability_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_P
     return for_each_key(rows, "country", fit_score, PREDICTION_SCHEMA)
 
 
+def feature_frame_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the stability feature frame once and return the written table.
+
+    The fit reads it three ways (split, replay horizon, key count), so
+    writing it cuts the lineage back to the raw events.
+    """
+    write_table(FE.stability_feature_frame(stability_index(spark, root)), out)
+    return spark.read.parquet(out)
+
+
 def stability_forecast(spark: SparkSession, root: str, params: ForestParams = STABILITY_PARAMS,
                        out: str | None = None) -> DataFrame:
     """Fit a forest per country, score its history and its 30-day replay horizon, publish one table."""
-    frame = FE.stability_feature_frame(stability_index(spark, root))
-    return _publish(spark, stability_forecast_rows(frame, params), "stability_forecast", out, "event_date")
+    base = run_dir(spark, "stability_forecast")
+    frame = feature_frame_table(spark, root, f"{base}/features")
+    return _publish(spark, stability_forecast_rows(frame, params), "stability_forecast",
+                    out or f"{base}/predictions", "event_date")
 
 
 def tone_forecast_rows(features: DataFrame, split: DataFrame, days: DataFrame,
@@ -162,8 +174,10 @@ def recursive_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_P
 def recursive_forecast(spark: SparkSession, root: str, params: ForestParams = STABILITY_PARAMS,
                        out: str | None = None) -> DataFrame:
     """Recursive 30-day forecasts per country with the forest refitted on all its rows."""
-    frame = FE.stability_feature_frame(stability_index(spark, root))
-    return _publish(spark, recursive_forecast_rows(frame, params), "recursive_forecast", out, "event_date")
+    base = run_dir(spark, "recursive_forecast")
+    frame = feature_frame_table(spark, root, f"{base}/features")
+    return _publish(spark, recursive_forecast_rows(frame, params), "recursive_forecast",
+                    out or f"{base}/predictions", "event_date")
 
 
 # Settings tried by the grid search: trees, depth, rows per leaf, rows to split.
@@ -194,7 +208,8 @@ def forest_grid_search(spark: SparkSession, root: str, grid: list[tuple[int, int
     """
     grid = grid or DEFAULT_GRID
     feats = FE.STABILITY_FEATURES
-    frame = FE.stability_feature_frame(stability_index(spark, root)).select("country", "event_date", "y", *feats)
+    frame = feature_frame_table(spark, root, f"{run_dir(spark, 'forest_grid_search')}/features") \
+        .select("country", "event_date", "y", *feats)
     settings = F.explode(F.array(*[F.struct(F.lit(i).alias("setting"), F.lit(t).alias("n_trees"),
                                             F.lit(d).alias("max_depth"), F.lit(lf).alias("min_samples_leaf"),
                                             F.lit(sp).alias("min_samples_split"))

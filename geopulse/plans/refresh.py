@@ -50,7 +50,7 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
     write_table(document_countries(spark, root).coalesce(1), countries)
     allowed = spark.read.parquet(countries)
     write_table(E.events_silver(read_events(spark, root), allowed), f"{out}/silver",
-                partition_by=["event_date"], range_keys=["event_date", "GLOBALEVENTID"])
+                partition_by=["event_date"])
     silver = spark.read.schema(SILVER_EVENT_SCHEMA).parquet(f"{out}/silver")
     write_table(E.daily_index(E.clean_events(silver)), f"{out}/gold")
     gold = spark.read.schema(INDEX_SCHEMA).parquet(f"{out}/gold")

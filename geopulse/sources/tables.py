@@ -46,18 +46,16 @@ def read_event_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,
-                fmt: str = "parquet", range_keys: list[str] | None = None) -> None:
-    """Write ``df`` as a table at ``path``.
-
-    With ``partition_by`` the rows are first range-partitioned on
-    ``range_keys`` (the partition columns followed by a spreading column), so
-    each task writes a contiguous run of partition values and a hot partition
-    value is split across several tasks instead of landing in one.
+                fmt: str = "parquet") -> None:
+    """Write ``df`` as a table at ``path``, optionally partitioned by columns.
+
+    A partitioned write first rebalances rows by the partition columns:
+    rows of one partition value meet in one task (one file per value), and
+    adaptive execution splits a hot value across several tasks and merges
+    small ones, so a day holding a third of the rows does not become one
+    straggler task and tiny days do not become tiny files.
     """
-    out = df
-    if partition_by:
-        keys = range_keys or partition_by
-        out = out.repartitionByRange(*keys).sortWithinPartitions(*partition_by)
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
