@@ -48,25 +48,94 @@ def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
     return _stack(one, columns, "column_name", ["rows", "non_null", "distinct_values"])
 
 
-def describe(df: DataFrame, measures: list[str]) -> DataFrame:
+def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
+             accuracy: int = 100_000) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per measure.
 
-    Quartiles interpolate linearly at position p*(n-1) of the sorted values.
-    Spark's exact percentile keeps one counter per distinct value, so its
-    memory follows the number of distinct values, not of rows.
+    Quartile p sits at position p*(n-1) of the sorted values, interpolated
+    linearly between its neighbours.  The order statistics are exact but no
+    task ever holds a measure's values, in two scans:
+
+    1. One aggregation gives the moments and a quantile sketch
+       (``percentile_approx``, rank error at most n/accuracy) at p -/+ 2/accuracy,
+       which brackets both neighbours of position p*(n-1) once n exceeds
+       accuracy/2 (smaller measures use their whole min..max range).
+    2. One grouped count over each row's region: rows inside a bracket keep
+       their value, rows between brackets collapse into the gap they fall in.
+       Walking these counts in order gives the exact values at the target
+       ranks.  Its output is bounded by the distinct values inside the
+       narrow brackets plus a few gaps.
     """
-    aggs = []
-    for i, m in enumerate(measures):
-        x = F.col(m).cast("double")
-        aggs += [F.count(x).alias(f"{i}__n"), F.avg(x).alias(f"{i}__mean"),
-                 F.stddev_samp(x).alias(f"{i}__sd"), F.min(x).alias(f"{i}__min"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{i}__q"), F.max(x).alias(f"{i}__max")]
-    one = df.agg(*aggs)
-    for i in range(len(measures)):
-        one = (one.withColumn(f"{i}__q25", F.col(f"{i}__q")[0]).withColumn(f"{i}__q50", F.col(f"{i}__q")[1])
-                  .withColumn(f"{i}__q75", F.col(f"{i}__q")[2])
-                  .withColumn(f"{i}__sd", F.when(F.col(f"{i}__n") >= 2, F.col(f"{i}__sd"))))
-    return _stack(one, measures, "measure", ["n", "mean", "sd", "min", "q25", "q50", "q75", "max"])
+    spark = df.sparkSession
+    vals = long_values(df, measures)
+    s = 2.0 / accuracy
+    probs = sorted({min(1.0, max(0.0, p + d)) for p in probabilities for d in (-2 * s, 2 * s)})
+    first = vals.groupBy("measure").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"),
+        F.when(F.count("x") >= 2, F.stddev_samp("x")).alias("sd"), F.min("x").alias("min"),
+        F.max("x").alias("max"), F.percentile_approx("x", probs, accuracy).alias("sketch")).collect()
+    stats = {r["measure"]: r.asDict() for r in first}
+    brackets: dict[str, list[tuple[float, float]]] = {}
+    for m, st in stats.items():
+        marks = dict(zip(probs, st["sketch"]))
+        if st["n"] - 1 < 1.0 / s:
+            spans = [(st["min"], st["max"])]
+        else:
+            spans = [(marks[min(1.0, max(0.0, p - 2 * s))], marks[min(1.0, max(0.0, p + 2 * s))])
+                     for p in probabilities]
+        brackets[m] = _merge_spans(spans)
+    region, inside = F.lit(None).cast("int"), F.lit(False)
+    for m, spans in brackets.items():
+        in_m = F.col("measure") == F.lit(m)
+        r = F.lit(len(spans) * 2)
+        for i in reversed(range(len(spans))):
+            lo, hi = spans[i]
+            r = F.when(F.col("x") < F.lit(lo), F.lit(2 * i)).when(F.col("x") <= F.lit(hi), F.lit(2 * i + 1)).otherwise(r)
+        region = F.when(in_m, r).otherwise(region)
+    counted = (vals.select("measure", region.alias("region"), "x")
+                   .select("measure", "region", F.when(F.col("region") % 2 == 1, F.col("x")).alias("x"))
+                   .groupBy("measure", "region", "x").agg(F.count(F.lit(1)).alias("c")).collect())
+    ladder: dict[str, list[tuple[int, float | None, int]]] = {}
+    for r in counted:
+        ladder.setdefault(r["measure"], []).append((r["region"], r["x"], r["c"]))
+    rows = []
+    for m in measures:
+        st = stats.get(m)
+        if st is None or not st["n"]:
+            rows.append((m, 0, None, None, None, None, None, None, None))
+            continue
+        steps = sorted(ladder[m], key=lambda t: (t[0], -math.inf if t[1] is None else t[1]))
+        qs = []
+        for p in probabilities:
+            pos = p * (st["n"] - 1)
+            lo = int(math.floor(pos))
+            a, b = _kth(steps, lo), _kth(steps, min(lo + 1, st["n"] - 1))
+            qs.append(a + (pos - lo) * (b - a))
+        rows.append((m, st["n"], st["mean"], st["sd"], st["min"], *qs, st["max"]))
+    schema = "measure string, n bigint, mean double, sd double, min double, q25 double, q50 double, q75 double, max double"
+    return spark.createDataFrame(rows, schema)
+
+
+def _merge_spans(spans: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    out: list[list[float]] = []
+    for lo, hi in sorted(spans):
+        if out and lo <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], hi)
+        else:
+            out.append([lo, hi])
+    return [(a, b) for a, b in out]
+
+
+def _kth(steps: list[tuple[int, float | None, int]], k: int) -> float:
+    """The k-th smallest value (0-based) from ordered (region, value, count) steps."""
+    seen = 0
+    for region, x, c in steps:
+        if k < seen + c:
+            if x is None:
+                raise RuntimeError("order statistic fell outside its sketch bracket")
+            return x
+        seen += c
+    raise RuntimeError("order statistic beyond the row count")
 
 
 def long_values(df: DataFrame, measures: list[str]) -> DataFrame:

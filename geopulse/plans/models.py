@@ -27,6 +27,7 @@ from geopulse.operators import timeseries as TS
 from geopulse.operators.alerts import regression_metrics
 from geopulse.operators.aggregate import ranked
 from geopulse.operators.records import with_record_id
+from geopulse.operators.sequence import ordered_features
 from geopulse.plans.common import stability_index
 from geopulse.session import run_dir
 from geopulse.sources.tables import read_events, read_table, write_table
@@ -103,37 +104,42 @@ EVENT_FEATURES = ["day", "week", "month", "year", "weekday", "g_lag1", "g_lag7",
 
 
 def event_goldstein_features(events: DataFrame) -> DataFrame:
-    """Per-event features ordered by (event day, id) within the event's location country."""
-    key, order = "country", "__order"
+    """Per-event features ordered by (event day, id) within the event's location country.
+
+    Lags and 7-row means come from ``ordered_features``, which spreads a hot
+    country over many balanced partitions instead of one window task.
+    Rows with any NULL feature or label are dropped.
+    """
+    key = "country"
     e = events.select("GLOBALEVENTID", P.parse_date("SQLDATE").alias("event_date"),
-                      F.col("ActionGeo_CountryCode").alias(key), "GoldsteinScale", "AvgTone", "NumMentions",
+                      F.col("ActionGeo_CountryCode").alias(key), "GoldsteinScale", "AvgTone",
+                      F.col("NumMentions").cast("double").alias("NumMentions"),
                       "QuadClass", F.col("EventCode").try_cast("double").alias("event_code_num")) \
               .where(F.col("event_date").isNotNull() & F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy("event_date", "GLOBALEVENTID")
-    w7 = w.rowsBetween(-6, 0)
-
-    def roll(c):
-        return F.when(F.count(c).over(w7) == 7, F.avg(c).over(w7))
-
+    seq = ordered_features(e, key, ["event_date", "GLOBALEVENTID"],
+                           lags={"GoldsteinScale": [1, 7], "AvgTone": [1], "NumMentions": [1]},
+                           rolls={"GoldsteinScale": 7, "AvgTone": 7, "NumMentions": 7})
     cal = calendar_fields(F.col("event_date"), "mon0")
-    out = e.select("GLOBALEVENTID", key, "event_date", F.col("GoldsteinScale").alias("label"),
-                   *[c.alias(n) for n, c in cal.items()],
-                   F.lag("GoldsteinScale", 1).over(w).alias("g_lag1"), F.lag("GoldsteinScale", 7).over(w).alias("g_lag7"),
-                   F.lag("AvgTone", 1).over(w).alias("tone_lag1"),
-                   F.lag("NumMentions", 1).over(w).cast("double").alias("mentions_lag1"),
-                   roll("GoldsteinScale").alias("g_roll7"), roll("AvgTone").alias("tone_roll7"),
-                   roll("NumMentions").alias("mentions_roll7"), F.col("QuadClass").cast("double").alias("QuadClass"),
-                   "event_code_num")
+    out = seq.select("GLOBALEVENTID", key, "event_date", F.col("GoldsteinScale").alias("label"),
+                     *[c.alias(n) for n, c in cal.items()],
+                     F.col("GoldsteinScale_lag1").alias("g_lag1"), F.col("GoldsteinScale_lag7").alias("g_lag7"),
+                     F.col("AvgTone_lag1").alias("tone_lag1"), F.col("NumMentions_lag1").alias("mentions_lag1"),
+                     F.col("GoldsteinScale_roll7").alias("g_roll7"), F.col("AvgTone_roll7").alias("tone_roll7"),
+                     F.col("NumMentions_roll7").alias("mentions_roll7"),
+                     F.col("QuadClass").cast("double").alias("QuadClass"), "event_code_num")
     return out.na.drop(how="any", subset=["label"] + EVENT_FEATURES)
 
 
 def event_goldstein_forest(spark: SparkSession, root: str, n_trees: int = 100, seed: int = 42) -> DataFrame:
     """Predict each event's Goldstein score with a 100-tree forest; rows are the test events.
 
-    The last 20% of each country's event rows are the test set; test MSE is logged.
+    The last 20% of each country's kept event rows are the test set; test MSE is logged.
     """
     feats = event_goldstein_features(read_events(spark, root))
-    split = _time_split_events(feats)
+    pos = ordered_features(feats, "country", ["event_date", "GLOBALEVENTID"], {}, {})
+    n_test = F.ceil(F.col("__n") * F.lit(0.2))
+    split = pos.withColumn("part", F.when(F.col("__pos") > F.col("__n") - n_test, "test").otherwise("train")) \
+               .drop("__pos", "__n")
     asm = VectorAssembler(inputCols=EVENT_FEATURES, outputCol="features")
     model = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=n_trees, seed=seed) \
         .fit(asm.transform(split.where(F.col("part") == "train")))
@@ -144,15 +150,6 @@ def event_goldstein_forest(spark: SparkSession, root: str, n_trees: int = 100, s
     return preds
 
 
-def _time_split_events(df: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    w = Window.partitionBy("country").orderBy("event_date", "GLOBALEVENTID")
-    p = df.select("*", F.row_number().over(w).alias("__pos"),
-                  F.count(F.lit(1)).over(Window.partitionBy("country")).alias("__n"))
-    n_test = F.ceil(F.col("__n") * F.lit(test_fraction))
-    return p.withColumn("part", F.when(F.col("__pos") > F.col("__n") - n_test, "test").otherwise("train")) \
-            .drop("__pos", "__n")
-
-
 def boosted_stability_model(spark: SparkSession, root: str, folds: int = 3, seed: int = 42) -> DataFrame:
     """Squared-error gradient-boosted trees on the stability features, tuned by cross-validation.
 
