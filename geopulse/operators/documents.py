@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geopulse.functions import parse as P
 from geopulse.operators.aggregate import top_k
 from geopulse.operators.joins import bounded_broadcast
-from geopulse.operators.select import as_date
+from geopulse.operators.select import as_date, compact_date_floor
 
 # Document filter defaults: publication day strictly after the cutoff, polarity below the limit.
 DOCUMENT_CUTOFF = "2023-08-01"
@@ -43,7 +43,8 @@ def filter_documents(docs: DataFrame, cutoff: str | _dt.date = DOCUMENT_CUTOFF,
     Adds ``doc_date``, ``country`` (first location's country) and ``tone_avg``.
     Malformed dates and NULL or unparsable polarity drop the row.
     """
-    return (docs.select("*",
+    return (docs.where(compact_date_floor("DATE", cutoff))
+                .select("*",
                         P.parse_date("DATE").alias("doc_date"),
                         P.primary_country("LOCATIONS").alias("country"),
                         P.tone_average("TONE").alias("tone_avg"),
@@ -59,7 +60,8 @@ def top_countries(filtered: DataFrame, k: int = TOP_COUNTRIES, ascending: bool =
 
 def theme_documents(docs: DataFrame, cutoff: str | _dt.date = DOCUMENT_CUTOFF) -> DataFrame:
     """Documents that feed theme statistics: dated after ``cutoff`` with THEMES and TONE present."""
-    return (docs.select("*", P.parse_date("DATE").alias("doc_date"))
+    return (docs.where(compact_date_floor("DATE", cutoff))
+                .select("*", P.parse_date("DATE").alias("doc_date"))
                 .where((F.col("doc_date") > as_date(cutoff))
                        & F.col("THEMES").isNotNull() & F.col("TONE").isNotNull()))
 

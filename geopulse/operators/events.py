@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.parse import parse_date
 from geopulse.operators.aggregate import weighted_mean
 from geopulse.operators.joins import keep_keys
-from geopulse.operators.select import as_date
+from geopulse.operators.select import as_date, compact_date_floor
 
 # Events are kept when dated strictly after this day.
 EVENT_CUTOFF = "2023-08-13"
@@ -27,7 +27,8 @@ def events_silver(events: DataFrame, allowed: DataFrame, cutoff: str | _dt.date
     feed columns pass unchanged and re-sent copies stay.  ``allowed`` is a
     bounded country list (a top-k), so it is broadcast into a semi join.
     """
-    dated = events.select("*", parse_date("SQLDATE").alias("event_date"))
+    dated = events.where(compact_date_floor("SQLDATE", cutoff)) \
+                  .select("*", parse_date("SQLDATE").alias("event_date"))
     recent = dated.where(F.col("event_date") > as_date(cutoff))
     return keep_keys(recent, allowed, "ActionGeo_CountryCode", allowed_key="country", bounded=bounded)
 

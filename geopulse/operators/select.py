@@ -43,3 +43,15 @@ def last_days(df: DataFrame, date_col: str, as_of: str | _dt.date, n: int = 7) -
     """Rows dated from ``as_of`` minus ``n - 1`` days up to ``as_of``, both included."""
     end = as_date(as_of)
     return df.where(F.col(date_col).between(F.date_sub(end, n - 1), end))
+
+
+def compact_date_floor(raw_col: str, cutoff: str | _dt.date) -> Column:
+    """``raw > 'yyyyMMdd'`` of the cutoff, on the raw text column.
+
+    For valid compact dates text order is date order, so this is implied by
+    ``parsed date > cutoff``; stating it on the stored column lets the Parquet
+    reader skip row groups by their min/max statistics.  Malformed text that
+    passes it is still dropped by the parsed-date filter.
+    """
+    day = cutoff if isinstance(cutoff, _dt.date) else _dt.date.fromisoformat(cutoff)
+    return F.col(raw_col) > F.lit(day.strftime("%Y%m%d"))

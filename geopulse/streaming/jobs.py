@@ -70,9 +70,10 @@ def incremental_silver_stream(events: DataFrame, allowed: DataFrame, checkpoint:
     silver_rows = E.events_silver(events, allowed, cutoff)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         merge_into_partitions(rows, silver, "event_date", f"{staging_root}/batch-{batch_id}",
                               lambda cur, b: cur.where(F.col("batch_id") != F.lit(batch_id)))
+        rows.unpersist()
 
     writer = silver_rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -94,10 +95,12 @@ def daily_index_stream(events: DataFrame, allowed: DataFrame, checkpoint: str, s
         F.sum("NumMentions").alias("m"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("event_date", "country", "gm", "tm", "m")
+        # The merge reads the batch several times; keep it rather than re-run the micro-batch.
+        rows = batch.select("event_date", "country", "gm", "tm", "m").persist()
         merge_into_partitions(rows, sink, "event_date", f"{staging_root}/batch-{batch_id}",
                               lambda cur, b: cur.join(b.select("event_date", "country"),
                                                       ["event_date", "country"], "left_anti"))
+        rows.unpersist()
 
     writer = sums.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -23,3 +23,10 @@ def test_theme_counts_aggregate_partially(spark, sf001):
         documents.theme_counts.__globals__["D"].theme_documents(
             documents.read_documents(spark, sf001))))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_date_cutoff_reaches_the_scan(spark, sf001):
+    from geopulse.plans.common import stability_index
+    plan = _plan(stability_index(spark, sf001))
+    assert "GreaterThan(SQLDATE,20230813)" in plan and "GreaterThan(DATE,20230801)" in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
