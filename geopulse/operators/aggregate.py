@@ -62,3 +62,13 @@ def top_per_group(df: DataFrame, group: str, value: str, count_name: str, k: int
     w = Window.partitionBy(group).orderBy(F.col(count_name).desc(), F.col(value).asc())
     return (counts.withColumn(rank_col, F.row_number().over(w))
                   .where(F.col(rank_col) <= k))
+
+
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct non-NULL values of ``key``."""
+    return df.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def column_means(df: DataFrame, cols: list[str], prefix: str = "avg_") -> DataFrame:
+    """One row with the mean of the non-NULL values of each column."""
+    return df.agg(*[F.avg(c).alias(prefix + c) for c in cols])

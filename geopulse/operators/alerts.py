@@ -97,6 +97,17 @@ def regression_metrics(df: DataFrame, keys: list[str], actual: str = "y_real", p
                     F.when(sst != 0, F.lit(1.0) - F.col("__sse") / sst).alias("r2"))
 
 
+def stack_predictions(train: DataFrame, test: DataFrame, future: DataFrame,
+                      key: str = "country", date: str = "event_date") -> DataFrame:
+    """One prediction table ``(key, date, part, y_pred, y_real)``; future rows have no ``y_real``."""
+    cols = [key, date, "y_pred", "y_real"]
+    fut = future.select(key, date, "y_pred").withColumn("y_real", F.lit(None).cast("double"))
+    return (train.select(*cols).withColumn("part", F.lit("train"))
+                 .unionByName(test.select(*cols).withColumn("part", F.lit("test")))
+                 .unionByName(fut.select(*cols).withColumn("part", F.lit("future")))
+                 .select(key, date, "part", "y_pred", "y_real"))
+
+
 def history_with_forecast(history: DataFrame, forecast: DataFrame) -> DataFrame:
     """Observed rows followed by forecast rows in one dated series; absent columns stay NULL."""
     return (history.withColumn("kind", F.lit("actual"))

@@ -86,3 +86,23 @@ def series_by_name(df: DataFrame, names: DataFrame, countries: DataFrame, key: s
     req = names.select(F.col(name_col).alias("name"), _normalised(F.col(name_col)).alias("__norm"))
     matched = req.join(F.broadcast(lk), "__norm").select("name", "__fips")
     return bounded_broadcast(matched).join(df, F.col("__fips") == df[key]).drop("__fips")
+
+
+def keep_top_keys(df: DataFrame, key: str, k: int, ascending: bool = False) -> DataFrame:
+    """Rows whose ``key`` is among its ``k`` most (or least) frequent non-NULL values.
+
+    The top-k list is bounded by ``k``, so it is broadcast into a semi join.
+    """
+    from geopulse.operators.aggregate import top_k
+    return keep_keys(df, top_k(df, key, k, ascending), key, bounded=True)
+
+
+def keep_supported_keys(df: DataFrame, key: str, min_rows: int, keep: bool = True) -> DataFrame:
+    """Rows of keys with at least ``min_rows`` rows (``keep=False``: rows of the other keys).
+
+    The per-key counts are aggregated partially, so a hot key costs nothing
+    extra; the count table has one row per key.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    ok = counts.where(F.col("__rows") >= min_rows).select(key)
+    return df.join(ok, key, "left_semi" if keep else "left_anti")

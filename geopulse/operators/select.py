@@ -55,3 +55,10 @@ def compact_date_floor(raw_col: str, cutoff: str | _dt.date) -> Column:
     """
     day = cutoff if isinstance(cutoff, _dt.date) else _dt.date.fromisoformat(cutoff)
     return F.col(raw_col) > F.lit(day.strftime("%Y%m%d"))
+
+
+def select_series(df: DataFrame, key: str, value: str, date_col: str | None = None,
+                  on_date: str | _dt.date | None = None) -> DataFrame:
+    """Rows of one key (a country), optionally on one day only."""
+    out = df.where(F.col(key) == F.lit(value))
+    return out.where(F.col(date_col) == as_date(on_date)) if on_date is not None else out

@@ -122,3 +122,8 @@ def first_per_day(df: DataFrame, keys: list[str], order: str, columns: list[str]
     return df.groupBy(*keys).agg(*aggs)
 
 
+
+
+def with_lags(df: DataFrame, key: str, order: str, offsets: dict[str, list[int]]) -> DataFrame:
+    """Append ``<col>_lag<k>`` for every column and offset (rows, not days, before)."""
+    return df.select("*", *[lag(c, k, key, order).alias(f"{c}_lag{k}") for c, ks in offsets.items() for k in ks])

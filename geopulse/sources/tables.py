@@ -16,11 +16,17 @@ from geopulse.session import table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               schema: StructType | None = None) -> DataFrame:
-    """Read table ``name`` of the folder ``root`` (Parquet unless ``fmt`` says otherwise)."""
+               schema: StructType | None = None, merge_schema: bool = False) -> DataFrame:
+    """Read table ``name`` of the folder ``root`` (Parquet unless ``fmt`` says otherwise).
+
+    ``merge_schema`` unions the columns of files written with different
+    schemas (a feature table whose columns changed between runs).
+    """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
+    if merge_schema:
+        reader = reader.option("mergeSchema", "true")
     path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
     return reader.load(path)
 
