@@ -10,6 +10,7 @@ partitions again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,9 @@ def merge_into_partitions(batch: DataFrame, target: str, partition_col: str, sta
         merged = kept(current, batch).unionByName(batch)
     else:
         merged = batch
-    merged.write.mode("overwrite").parquet(staging)
+    # A folder of its own for this attempt: it is new, so removing it afterwards touches nothing else.
+    staging = f"{staging}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(staging)
     (spark.read.parquet(staging).repartition(partition_col)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(partition_col).parquet(target))
