@@ -69,8 +69,10 @@ def pacf(df: DataFrame, key: str, order: str, value: str, lags: int = 20) -> Dat
         n = len(y)
         vals = pacf_values(y, lags)
         band = 1.96 / math.sqrt(n) if n else None
-        return pd.DataFrame({"key": [pdf["key"].iloc[0]] * len(vals), "lag": [k for k, _ in vals],
-                             "pacf": [v for _, v in vals], "band": [band] * len(vals)})
+        return pd.DataFrame({"key": pd.Series([pdf["key"].iloc[0]] * len(vals), dtype=object),
+                             "lag": pd.Series([k for k, _ in vals], dtype="int32"),
+                             "pacf": pd.Series([v for _, v in vals], dtype="float64"),
+                             "band": pd.Series([band] * len(vals), dtype="float64")})
 
     ship_package(df.sparkSession)
     out = spread_by_key(s, ["key"]).groupBy("key").applyInPandas(per_key, "key string, lag int, pacf double, band double")
@@ -145,7 +147,9 @@ def arma_by_key(df: DataFrame, key: str, order: str, diff: str, level_log: str,
         d = pdf["d"].to_numpy(dtype=float)
         n = len(d)
         if n < min_rows:
-            return pd.DataFrame(columns=["key", "n", "c", "phi", "theta", "sigma2", "rmse"])
+            return pd.DataFrame({"key": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64"),
+                                 **{c: pd.Series([], dtype="float64")
+                                    for c in ("c", "phi", "theta", "sigma2", "rmse")}})
         fit = fit_arma11(d)
         fitted = d.copy()
         fitted[1:] = d[1:] - fit["resid"]

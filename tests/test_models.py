@@ -45,3 +45,19 @@ def test_arma_recovers_planted_coefficients():
     fit = fit_arma11(d)
     assert abs(fit["phi"] - phi) < 0.05 and abs(fit["theta"] - theta) < 0.05
     assert fit["sigma2"] <= np.var(d)
+
+
+def test_grouped_pacf_and_arma_with_short_series(spark):
+    import datetime as dt
+
+    from geopulse.operators.autocorr import arma_by_key, pacf
+    from geopulse.operators.timeseries import log_difference
+    rng = np.random.default_rng(2)
+    base = dt.date(2024, 1, 1)
+    rows = [("short", base + dt.timedelta(days=i), float(i + 1)) for i in range(3)]
+    rows += [("long", base + dt.timedelta(days=i), float(5 + rng.normal())) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, d date, y double")
+    p = pacf(df, "k", "d", "y", 5).collect()
+    assert {r.k for r in p} == {"long"} and len(p) == 5
+    a = arma_by_key(log_difference(df, "k", "d", "y"), "k", "d", "d", "lx", 20).collect()
+    assert [r.k for r in a] == ["long"] and abs(a[0].phi) < 1 and abs(a[0].theta) < 1
