@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tfidf(docs: DataFrame, id_col: str, terms_col: str, max_terms: int) -> DataFrame:
+def tfidf(docs: DataFrame, id_col: str, terms_col: str, max_terms: int, ids_unique: bool = False) -> DataFrame:
     """TF-IDF weights over the ``max_terms`` most frequent terms, L2-normalised per document.
 
     weight = count * (ln((1 + N) / (1 + df)) + 1).  Returns one row per
@@ -21,7 +21,7 @@ def tfidf(docs: DataFrame, id_col: str, terms_col: str, max_terms: int) -> DataF
     """
     pairs = docs.select(id_col, F.explode(terms_col).alias("term"))
     counts = pairs.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
-    n_docs = docs.select(id_col).distinct().count()
+    n_docs = docs.count() if ids_unique else docs.select(id_col).distinct().count()
     totals = counts.groupBy("term").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
     vocab = totals.orderBy(F.col("total").desc(), F.col("term").asc()).limit(max_terms)
     idf = F.log((F.lit(1.0 + n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)

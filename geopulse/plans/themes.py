@@ -35,7 +35,7 @@ def theme_tfidf(spark: SparkSession, root: str, max_terms: int = TFIDF_TERMS) ->
     docs = D.theme_documents(with_record_id(read_table(spark, root, "news_docs")))
     terms = docs.select("record_id", "THEMES",
                         F.transform(F.regexp_extract_all("THEMES", F.lit(r"\w{2,}"), 0), F.lower).alias("terms"))
-    weights = TX.tfidf(terms, "record_id", "terms", max_terms)
+    weights = TX.tfidf(terms, "record_id", "terms", max_terms, ids_unique=True)
     return weights.join(terms.select("record_id", "THEMES"), "record_id") \
                   .select(F.col("THEMES").alias("themes"), "term", "weight")
 
