@@ -8,7 +8,6 @@ not days: gaps are never filled.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.functions.calendar import CYCLICAL_COLUMNS, calendar_fields, cyclical
+from geopulse.functions.calendar import calendar_fields, cyclical
 from geopulse.operators import autocorr as AC
 from geopulse.operators import features as FE
 from geopulse.operators import timeseries as TS

@@ -1,14 +1,17 @@
-"""Physical plans: no row-at-a-time Python, pushed-down filters, partitioned windows."""
+"""Physical plans: no row-at-a-time Python, pushed-down filters, partitioned windows, partial aggregation."""
 
-from geopulse.plans import documents, events, series
+from geopulse.operators import documents as D
+from geopulse.plans import series
+from geopulse.plans.common import silver_events, stability_index
+from geopulse.sources.tables import read_documents
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_index_plan_has_no_python_and_pushes_filters(spark, sf001):
-    plan = _plan(events.events_drop_report.__globals__["silver_events"](spark, sf001))
+def test_silver_plan_has_no_python_and_pushes_filters(spark, sf001):
+    plan = _plan(silver_events(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters" in plan
 
@@ -19,14 +22,11 @@ def test_windows_are_partitioned_by_country(spark, sf001):
 
 
 def test_theme_counts_aggregate_partially(spark, sf001):
-    plan = _plan(documents.theme_counts.__globals__["D"].theme_counts(
-        documents.theme_counts.__globals__["D"].theme_documents(
-            documents.read_documents(spark, sf001))))
+    plan = _plan(D.theme_counts(D.theme_documents(read_documents(spark, sf001))))
     assert plan.count("HashAggregate") >= 2
 
 
 def test_date_cutoff_reaches_the_scan(spark, sf001):
-    from geopulse.plans.common import stability_index
     plan = _plan(stability_index(spark, sf001))
     assert "GreaterThan(SQLDATE,20230813)" in plan and "GreaterThan(DATE,20230801)" in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
