@@ -26,9 +26,23 @@ def with_record_id(df: DataFrame, id_col: str = "record_id") -> DataFrame:
 
 
 def _content_record_id(df: DataFrame, id_col: str) -> DataFrame:
+    """Content hash plus the row's ordinal among identical rows, without a hot group.
+
+    Copies are numbered within (hash, input partition), and each partition's
+    numbers are offset by the copies of that hash in earlier partitions (a
+    count table with one row per hash and partition).  A group of copies
+    holding a third of the rows is thus spread over all input partitions.
+    The set of ids does not depend on partitioning; identical rows may swap
+    ids between themselves.
+    """
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    hashed = df.select("*", digest.alias("__h"))
-    ordinal = F.row_number().over(Window.partitionBy("__h").orderBy("__h"))
-    return (hashed.select("*", ordinal.alias("__n"))
-                  .withColumn(id_col, F.concat_ws("-", F.col("__h"), F.col("__n").cast("string")))
-                  .drop("__h", "__n"))
+    hashed = df.select("*", digest.alias("__h"), F.spark_partition_id().alias("__p"))
+    local = F.row_number().over(Window.partitionBy("__h", "__p").orderBy("__h"))
+    counts = hashed.groupBy("__h", "__p").agg(F.count(F.lit(1)).alias("__c"))
+    before = F.sum("__c").over(Window.partitionBy("__h").orderBy("__p")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("__h", "__p", F.coalesce(before, F.lit(0)).alias("__off"))
+    numbered = hashed.select("*", local.alias("__n")).join(offsets, ["__h", "__p"])
+    ordinal = (F.col("__off") + F.col("__n")).cast("string")
+    return (numbered.withColumn(id_col, F.concat_ws("-", F.col("__h"), ordinal))
+                    .drop("__h", "__p", "__n", "__off"))

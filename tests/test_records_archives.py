@@ -101,3 +101,12 @@ def test_links_ignore_comments_scripts_and_attributes(spark):
     pages = spark.createDataFrame([(1, html)], "page_id bigint, html string")
     got = [(r.position, r.link) for r in extract_links(pages, "html", "https://h.example", "e").orderBy("position").collect()]
     assert got == [(1, "https://h.example/one.e"), (2, "https://h.example/two.e"), (3, "https://h.example/one.e")]
+
+
+def test_content_ids_for_a_hot_copy_group(spark):
+    rows = [("hot", 1)] * 3000 + [("x", i) for i in range(500)]
+    a = with_record_id(spark.createDataFrame(rows, "a string, b int").repartition(9)).select("a", "b", "record_id")
+    b = with_record_id(spark.createDataFrame(rows, "a string, b int").repartition(4)).select("a", "b", "record_id")
+    ids = [r.record_id for r in a.collect()]
+    assert len(set(ids)) == 3500
+    assert a.exceptAll(b).count() == 0
