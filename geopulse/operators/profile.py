@@ -49,7 +49,7 @@ def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
-             accuracy: int = 100_000) -> DataFrame:
+             accuracy: int = 100_000, bracket_limit: int = 1_000_000) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per measure.
 
     Quartile p sits at position p*(n-1) of the sorted values, interpolated
@@ -65,6 +65,10 @@ def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...
        Walking these counts in order gives the exact values at the target
        ranks.  Its output is bounded by the distinct values inside the
        narrow brackets plus a few gaps.
+
+    A bracket spans at most about 10n/accuracy ranks.  When that could exceed
+    ``bracket_limit`` (very large measures), narrowing passes shrink each
+    bracket about a hundredfold per scan (``_narrow``) before step 2.
     """
     spark = df.sparkSession
     vals = long_values(df, measures)
@@ -83,6 +87,8 @@ def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...
         else:
             spans = [(marks[min(1.0, max(0.0, p - 2 * s))], marks[min(1.0, max(0.0, p + 2 * s))])
                      for p in probabilities]
+            if 10.0 * st["n"] / accuracy > bracket_limit:
+                spans = _narrow(vals, m, st["n"], probabilities, spans, bracket_limit)
         brackets[m] = _merge_spans(spans)
     region, inside = F.lit(None).cast("int"), F.lit(False)
     for m, spans in brackets.items():
@@ -116,6 +122,56 @@ def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...
     return spark.createDataFrame(rows, schema)
 
 
+_GRID = [i / 100 for i in range(101)]
+
+
+def _narrow(vals: DataFrame, measure: str, n: int, probabilities: tuple[float, ...],
+            spans: list[tuple[float, float]], limit: int, accuracy: int = 10_000,
+            max_passes: int = 8) -> list[tuple[float, float]]:
+    """Shrink the brackets of one measure until each holds at most ``limit`` rows.
+
+    Each scan counts, per bracket, the rows below and inside it and sketches
+    the in-bracket rows on a 1% grid; the next bracket is the pair of grid
+    values around the target's rank inside the old one (widened by the
+    sketch's error).  Every bracket keeps both neighbours of position
+    p*(n-1), and the sketches are bounded by ``accuracy``.
+    """
+    eps = 1.0 / accuracy
+    in_m = F.col("measure") == F.lit(measure)
+    spans = list(spans)
+    for _ in range(max_passes):
+        aggs = []
+        for i, (lo, hi) in enumerate(spans):
+            inside = in_m & (F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi))
+            aggs += [F.count_if(in_m & (F.col("x") < F.lit(lo))).alias(f"b{i}"),
+                     F.count_if(inside).alias(f"c{i}"),
+                     F.percentile_approx(F.when(inside, F.col("x")), _GRID, accuracy).alias(f"g{i}")]
+        row = vals.agg(*aggs).first()
+        # A bracket is final when small enough, or when it is one value (ties only).
+        final = [row[f"c{i}"] <= limit or lo == hi for i, (lo, hi) in enumerate(spans)]
+        if all(final):
+            return spans
+        new = []
+        for i, (p, (lo, hi)) in enumerate(zip(probabilities, spans)):
+            inside = row[f"c{i}"]
+            if final[i]:
+                new.append((lo, hi))
+                continue
+            pos = p * (n - 1)
+            first = int(math.floor(pos)) - row[f"b{i}"]
+            last = first + 1
+            f_lo = first / max(inside - 1, 1) - 2 * eps
+            f_hi = last / max(inside - 1, 1) + 2 * eps
+            grid = row[f"g{i}"]
+            k_lo = max([j for j, g in enumerate(_GRID) if g <= f_lo], default=None)
+            k_hi = min([j for j, g in enumerate(_GRID) if g >= f_hi], default=None)
+            new.append((lo if k_lo is None else grid[k_lo], hi if k_hi is None else grid[k_hi]))
+        if new == spans:
+            return spans
+        spans = new
+    return spans
+
+
 def _merge_spans(spans: list[tuple[float, float]]) -> list[tuple[float, float]]:
     out: list[list[float]] = []
     for lo, hi in sorted(spans):

@@ -136,3 +136,14 @@ def test_correlations_constant_column_is_null(spark):
     got = {(r.measure_a, r.measure_b): r.r for r in PR.correlations(df, ["a", "b", "c"]).collect()}
     assert got[("a", "a")] == 1.0 and got[("b", "b")] is None and got[("a", "b")] is None
     assert got[("a", "c")] == got[("c", "a")]
+
+
+def test_exact_quartiles_with_narrowing_passes(spark):
+    import numpy as np
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([rng.normal(size=15000), np.full(3000, 0.25), rng.integers(0, 5, 2000).astype(float)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "AvgTone double").repartition(6)
+    for kwargs in ({}, {"accuracy": 1000, "bracket_limit": 40}):
+        r = PR.describe(df, ["AvgTone"], **kwargs).first()
+        assert [r.q25, r.q50, r.q75] == [float(np.quantile(vals, q)) for q in (0.25, 0.5, 0.75)]
+        assert r.n == len(vals) and r.min == vals.min() and r.max == vals.max()
