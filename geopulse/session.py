@@ -100,7 +100,13 @@ def ship_package(spark: SparkSession) -> None:
     spec_ok = importlib.util.find_spec("geopulse") is not None
     if not spec_ok:
         raise RuntimeError("geopulse package not importable")
-    target_dir = run_dir(spark, "py-files").replace("file:", "", 1)
+    shared = shared_dir(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # addPyFile reads the zip on the driver and serves it to the executors itself,
+        # so the archive of code only needs to exist on the driver's disk.
+        target_dir = tempfile.mkdtemp(prefix="geopulse-py-")
+    else:
+        target_dir = run_dir(spark, "py-files").replace("file:", "", 1)
     zpath = os.path.join(target_dir, "geopulse.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
         for f in pkg_dir.rglob("*.py"):
