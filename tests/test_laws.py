@@ -81,3 +81,25 @@ def test_recursive_forecast_thirty_steps(spark, sf001):
         ys = feats[feats.country == c]["y"]
         assert len(g) == 30 and len(ys) >= 31
         assert g["y_pred"].between(ys.min() - 1e-9, ys.max() + 1e-9).all()
+
+
+def test_landing_twice_changes_nothing(spark, sf001, scratch):
+    from geopulse.plans import ingest
+    raw = f"{scratch}/raw"
+    first = ingest.land_daily_archives(spark, sf001, raw_root=raw)
+    rows_a = spark.read.parquet(raw).select("feed", "member", "line_no", "line").collect()
+    second = ingest.land_daily_archives(spark, sf001, raw_root=raw)
+    rows_b = spark.read.parquet(raw).select("feed", "member", "line_no", "line").collect()
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert sorted(map(tuple, rows_a)) == sorted(map(tuple, rows_b))
+    assert first.where("status = 'corrupt'").count() == 1
+
+
+def test_daily_refresh_alerts_respect_thresholds(spark, sf001):
+    from geopulse.plans.refresh import daily_refresh
+    alerts = daily_refresh(spark, sf001, run_date="2024-07-06").toPandas()
+    assert len(alerts) > 0 and (alerts["value"] < alerts["threshold"]).all()
+    import datetime as dt
+    run = dt.date(2024, 7, 6)
+    assert (alerts[alerts.kind == "future"]["event_date"] > run).all()
+    assert (alerts[alerts.kind == "past"]["event_date"] <= run).all()
