@@ -80,16 +80,27 @@ def incremental_silver_stream(events: DataFrame, allowed: DataFrame, checkpoint:
 
 
 def daily_index_stream(events: DataFrame, allowed: DataFrame, checkpoint: str, sink: str, staging_root: str,
-                       cutoff: str = E.EVENT_CUTOFF, available_now: bool = True) -> StreamingQuery:
+                       cutoff: str = E.EVENT_CUTOFF, available_now: bool = True,
+                       late_days: int | None = None) -> StreamingQuery:
     """Keep the daily stability index current as event lines arrive.
 
     The streaming aggregation keeps running sums per (day, country) in its
-    state store (one small row per key, so no watermark is needed), emits the
-    keys a batch changed (update mode), and the sink replaces those keys'
-    rows inside their day partitions.  A late line revises its own day.
+    state store (one small row per key), emits the keys a batch changed
+    (update mode), and the sink replaces those keys' rows inside their day
+    partitions.  A late line revises its own day.
+
+    ``late_days`` is off by default, so no line is ever dropped for being
+    late.  Setting it adds a watermark on the event day: state of days older
+    than that is evicted (bounded state for a stream that runs for years),
+    and lines arriving later than that no longer revise their day.
     """
     clean = E.clean_events(E.events_silver(events, allowed, cutoff))
-    sums = clean.groupBy("event_date", "country").agg(
+    keys = [F.col("event_date"), F.col("country")]
+    if late_days is not None:
+        clean = (clean.withColumn("__day_ts", F.col("event_date").cast("timestamp"))
+                      .withWatermark("__day_ts", f"{int(late_days)} days"))
+        keys.append(F.col("__day_ts"))
+    sums = clean.groupBy(*keys).agg(
         F.sum(F.col("GoldsteinScale") * F.col("NumMentions")).alias("gm"),
         F.sum(F.col("AvgTone") * F.col("NumMentions")).alias("tm"),
         F.sum("NumMentions").alias("m"))

@@ -68,3 +68,16 @@ def test_archive_stream_processes_each_name_once(spark, data_root, scratch):
     assert got.count() == first.count() == got.select("file_name").distinct().count()
     assert got.join(first, ["file_name", "landed_at"]).count() == first.count()
     assert got.where("status = 'corrupt'").count() == 1
+
+
+def test_stream_index_with_watermark_keeps_recent_days(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    allowed_path = os.path.join(scratch, "allowed")
+    document_countries(spark, root).write.parquet(allowed_path)
+    allowed = spark.read.parquet(allowed_path)
+    _feed_events(spark, root, scratch, lambda s: SJ.daily_index_stream(
+        s, allowed, os.path.join(scratch, "ck"), os.path.join(scratch, "index"), os.path.join(scratch, "stage"),
+        late_days=100000))
+    streamed = SJ.read_daily_index(spark, os.path.join(scratch, "index"))
+    batch = stability_index(spark, root)
+    assert streamed.count() == batch.count()
