@@ -57,15 +57,19 @@ def theme_counts(spark: SparkSession, root: str, out: str | None = None,
                  jdbc_properties: dict | None = None) -> DataFrame:
     """Occurrences of every theme in documents after the cutoff, published most frequent first.
 
-    The counts go to a serving table: a JDBC table when ``jdbc_url`` is
-    given, otherwise a Parquet table under ``out``.
+    The counts are published to the serving database table ``jdbc_table``
+    (``jdbc_url``; a local session without one uses an in-process database)
+    and read back from it.  On a cluster with no database configured they
+    are written as a Parquet table under ``out`` instead.
     """
+    from geopulse.sources.jdbc import read_jdbc, serving_url, write_jdbc
     counts = D.theme_counts(D.theme_documents(read_documents(spark, root)))
     ordered = counts.orderBy(F.col("occurrences").desc(), F.col("theme").asc())
-    if jdbc_url:
-        from geopulse.sources.jdbc import write_jdbc
-        write_jdbc(ordered, jdbc_url, jdbc_table, "overwrite", jdbc_properties or {})
-        return ordered
+    url = serving_url(spark, jdbc_url)
+    if url:
+        props = jdbc_properties or {}
+        write_jdbc(ordered, url, jdbc_table, "overwrite", props)
+        return read_jdbc(spark, url, jdbc_table, props).select("theme", F.col("occurrences").cast("bigint"))
     out = out or f"{run_dir(spark, 'theme_counts')}/theme_counts"
     write_table(ordered, out)
     return spark.read.parquet(out)

@@ -135,8 +135,10 @@ def serving_table_round_trip(spark: SparkSession, root: str, country: str = "US"
     ``url`` names the database; without one an in-process Derby database is
     used, which only this driver process can see (local sessions only).
     """
-    from geopulse.sources.jdbc import in_process_url, read_jdbc, write_jdbc
-    url = url or in_process_url("geopulse_serving")
+    from geopulse.sources.jdbc import read_jdbc, serving_url, write_jdbc
+    url = serving_url(spark, url)
+    if url is None:
+        raise ValueError("serving_table_round_trip needs a database url on a cluster")
     props = properties or {}
     write_jdbc(stability_index(spark, root), url, table, "overwrite", props)
     back = read_jdbc(spark, url, table, props)
