@@ -15,11 +15,17 @@ def document_countries(spark: SparkSession, root: str, k: int = D.TOP_COUNTRIES,
     return D.top_countries(D.filter_documents(read_documents(spark, root), cutoff), k, ascending)
 
 
-def silver_events(spark: SparkSession, root: str, cutoff: str = E.EVENT_CUTOFF) -> DataFrame:
-    """Events in the top document countries, dated after the cutoff (lazy)."""
-    return E.events_silver(read_events(spark, root), document_countries(spark, root), cutoff)
+def silver_events(spark: SparkSession, root: str, cutoff: str = E.EVENT_CUTOFF,
+                  countries: DataFrame | None = None) -> DataFrame:
+    """Events in the top document countries, dated after the cutoff (lazy).
 
+    ``countries`` is the country table written by ``top_document_countries``
+    (a ``country`` column, at most 50 rows); by default it is computed here.
+    """
+    allowed = countries if countries is not None else document_countries(spark, root)
+    return E.events_silver(read_events(spark, root), allowed, cutoff)
 
-def stability_index(spark: SparkSession, root: str) -> DataFrame:
+
+def stability_index(spark: SparkSession, root: str, countries: DataFrame | None = None) -> DataFrame:
     """The daily stability index as a lazy plan: ``event_date, country, goldstein_wa, tone_wa``."""
-    return E.daily_index(E.clean_events(silver_events(spark, root)))
+    return E.daily_index(E.clean_events(silver_events(spark, root, countries=countries)))

@@ -22,19 +22,23 @@ from geopulse.sources.tables import read_event_codes, read_events, write_table
 log = logging.getLogger("geopulse")
 
 
-def events_silver(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def events_silver(spark: SparkSession, root: str, out: str | None = None,
+                  countries: DataFrame | None = None) -> DataFrame:
     """Bronze to silver: write the silver event table partitioned by event day and return it.
 
     The table is overwritten.  ``event_date`` is a real date column and the
     partition key, so later jobs that filter on it read only those days.
+    ``countries`` is the table ``top_document_countries`` wrote (computed
+    here when not given).
     """
     out = out or f"{run_dir(spark, 'events_silver')}/silver_events"
-    silver = silver_events(spark, root)
+    silver = silver_events(spark, root, countries=countries)
     write_table(silver, out, partition_by=["event_date"])
     return spark.read.schema(SILVER_EVENT_SCHEMA).parquet(out)
 
 
-def daily_stability_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def daily_stability_index(spark: SparkSession, root: str, out: str | None = None,
+                          countries: DataFrame | None = None) -> DataFrame:
     """Silver to gold: the mention-weighted daily stability index per country.
 
     Writes the clean events table, then the index as a table and as CSV with
@@ -42,7 +46,7 @@ def daily_stability_index(spark: SparkSession, root: str, out: str | None = None
     written clean table, which holds only the six columns it needs.
     """
     out = out or run_dir(spark, "daily_stability_index")
-    clean = E.clean_events(silver_events(spark, root))
+    clean = E.clean_events(silver_events(spark, root, countries=countries))
     write_table(clean, f"{out}/clean_events")
     index = E.daily_index(spark.read.parquet(f"{out}/clean_events"))
     write_table(index, f"{out}/index")

@@ -103,3 +103,10 @@ def test_daily_refresh_alerts_respect_thresholds(spark, sf001):
     run = dt.date(2024, 7, 6)
     assert (alerts[alerts.kind == "future"]["event_date"] > run).all()
     assert (alerts[alerts.kind == "past"]["event_date"] <= run).all()
+
+
+def test_events_read_the_written_country_table(spark, sf001, scratch):
+    countries = documents.top_document_countries(spark, sf001, out=f"{scratch}/countries")
+    a = events.daily_stability_index(spark, sf001, out=f"{scratch}/gold", countries=countries)
+    b = events.daily_stability_index(spark, sf001, out=f"{scratch}/gold2")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
