@@ -14,7 +14,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -158,25 +158,27 @@ def boosted_stability_model(spark: SparkSession, root: str, folds: int = 3, seed
     training rows.  The best setting is refitted on all training rows and
     scored on each country's latest fifth.
     """
-    frame = FE.stability_features(stability_index(spark, root))
+    features_path = f"{run_dir(spark, 'boosted_stability_model')}/features"
+    write_table(FE.stability_features(stability_index(spark, root)), features_path)
+    frame = spark.read.parquet(features_path)
     split = TS.time_split(frame, "country", "event_date")
     fold = F.ntile(folds).over(Window.partitionBy("country").orderBy("event_date")) - 1
     train = split.where(F.col("part") == "train").withColumn("fold", fold.cast("int"))
     asm = VectorAssembler(inputCols=FE.STABILITY_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="y", lossType="squared", seed=seed)
-    grid = (ParamGridBuilder()
-            .addGrid(gbt.maxIter, [10, 20])
-            .addGrid(gbt.maxDepth, [3])
-            .addGrid(gbt.stepSize, [0.1])
-            .addGrid(gbt.subsamplingRate, [0.8])
-            .addGrid(gbt.featureSubsetStrategy, ["all"])
-            .addGrid(gbt.minInfoGain, [0.0])
-            .build())
+    # Settings tried: (trees, depth, learning rate, row sampling, feature sampling, minimum gain).
+    settings = [(15, 3, 0.1, 0.8, "all", 0.0), (10, 4, 0.1, 1.0, "onethird", 0.0),
+                (10, 3, 0.2, 0.8, "sqrt", 0.01)]
+    grid = [{gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: lr, gbt.subsamplingRate: sub,
+             gbt.featureSubsetStrategy: fs, gbt.minInfoGain: g} for t, d, lr, sub, fs, g in settings]
     cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, foldCol="fold", seed=seed,
-                        evaluator=RegressionEvaluator(labelCol="y", metricName="mse"))
+                        evaluator=RegressionEvaluator(labelCol="y", metricName="mse"),
+                        parallelism=len(grid))
     model = cv.fit(asm.transform(train))
     best = model.bestModel
-    log.info("boosted_stability_model: best maxIter=%s maxDepth=%s cv mse=%s", best.getMaxIter(), best.getMaxDepth(),
+    log.info("boosted_stability_model: best maxIter=%s maxDepth=%s stepSize=%s subsampling=%s features=%s "
+             "minInfoGain=%s cv mse=%s", best.getMaxIter(), best.getMaxDepth(), best.getStepSize(),
+             best.getSubsamplingRate(), best.getFeatureSubsetStrategy(), best.getMinInfoGain(),
              min(model.avgMetrics))
     scored = best.transform(asm.transform(split)).select("country", "event_date", "part", F.col("y").alias("y_real"),
                                                          F.col("prediction").alias("y_pred"))
