@@ -109,7 +109,7 @@ def ordered_features(df: DataFrame, key: str, order: list[str], lags: dict[str,
             h = halo.copy()
             h["__halo"] = True
             full = pd.concat([h, data], ignore_index=True) if len(h) else data.reset_index(drop=True)
-            g = full.groupby(key, sort=False)
+            g = full.groupby(key, sort=False, dropna=False)
             for c, ks in lags.items():
                 for k in ks:
                     full[f"{c}_lag{k}"] = g[c].shift(k).astype(float)
@@ -117,11 +117,11 @@ def ordered_features(df: DataFrame, key: str, order: list[str], lags: dict[str,
                 full[f"{c}_roll{n}"] = (g[c].rolling(n, min_periods=n).mean()
                                         .reset_index(level=0, drop=True).astype(float))
             body = full[~full["__halo"]].copy()
-            local = body.groupby(key, sort=False).cumcount().to_numpy() + 1
+            local = body.groupby(key, sort=False, dropna=False).cumcount().to_numpy() + 1
             offs = np.array([seen.get(k, 0) for k in body[key]], dtype=np.int64)
             body["__pos"] = offs + local
             body["__n"] = [b_totals.value.get(k, 0) for k in body[key]]
-            for k_, c_ in body.groupby(key, sort=False).size().items():
+            for k_, c_ in body.groupby(key, sort=False, dropna=False).size().items():
                 seen[k_] = seen.get(k_, 0) + int(c_)
             halo = full.loc[:, halo_cols].tail(reach)
             yield body[names]

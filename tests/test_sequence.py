@@ -12,7 +12,7 @@ def test_ordered_features_equal_windows(spark):
     base = dt.date(2024, 1, 1)
     rows = []
     for i in range(3000):  # key H holds most rows; copies share (day, id) and all values
-        key = "H" if i % 10 else ("A" if i % 20 else "B")
+        key = "H" if i % 10 else ("A" if i % 20 else (None if i % 30 == 0 else "B"))
         day = base + dt.timedelta(days=i // 40)
         ident = i // 2 if key == "H" else 100000 + i
         v = None if ident % 97 == 0 else float((ident * 37) % 23) - 11.0
@@ -28,5 +28,5 @@ def test_ordered_features_equal_windows(spark):
     r = F.round("v_roll7", 9).alias("v_roll7")
     a = got.select(*cols, r)
     b = want.select(*cols, r)
-    assert a.count() == b.count() == 3000
+    assert a.count() == b.count() == 3000 and a.where("k is null").count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
