@@ -66,3 +66,11 @@ def test_merge_schema_on_read(spark, scratch):
     spark.createDataFrame([(2, 3)], "a int, b int").write.parquet(os.path.join(root, "feat.parquet", "p=2"))
     df = read_table(spark, root, "feat", merge_schema=True)
     assert set(df.columns) == {"a", "b", "p"}
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
+    from geopulse.__main__ import jobs, main
+    table = jobs()
+    assert {"daily_stability_index", "stability_forecast", "daily_refresh"} <= set(table)
+    assert main(["top_document_countries", os.path.join(data_root, "sf0.001"), "--rows", "2"]) == 0
+    assert "doc_count" in capsys.readouterr().out
