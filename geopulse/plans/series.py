@@ -88,13 +88,9 @@ def last_seven_days(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataF
     return last_days(stability_index(spark, root), "event_date", as_of, 7)
 
 
-# Countries the weekly panel asks for by default, as a user would type them.
-DEFAULT_NAMES = ["united states", " GERMANY ", "Atlantis"]
-
-
-def series_by_country_name(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+def series_by_country_name(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """Index series of the countries requested by name, ignoring case and outer spaces."""
-    req = spark.createDataFrame([(n,) for n in (names if names is not None else DEFAULT_NAMES)], "name string")
+    req = spark.createDataFrame([(n,) for n in names], "name string")
     out = series_by_name(stability_index(spark, root), req, read_country_codes(spark, root))
     return out.select("name", "country", "event_date", "goldstein_wa", "tone_wa")
 

@@ -74,3 +74,17 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):
     assert {"daily_stability_index", "stability_forecast", "daily_refresh"} <= set(table)
     assert main(["top_document_countries", os.path.join(data_root, "sf0.001"), "--rows", "2"]) == 0
     assert "doc_count" in capsys.readouterr().out
+
+
+def test_series_by_country_name_matches_names_not_codes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from geopulse.plans import series
+    from geopulse.plans.common import stability_index
+    codes = spark.read.parquet(os.path.join(sf001, "country_codes.parquet"))
+    first = codes.orderBy("fips").first()
+    names = [f"  {first.country_name.upper()} ", first.fips, "Atlantis"]
+    got = series.series_by_country_name(spark, sf001, names)
+    want = stability_index(spark, sf001).where(F.col("country") == first.fips)
+    assert {r.name for r in got.collect()} <= {names[0]}
+    assert got.count() == want.count()
