@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 # Two texts link when 100 * overlap >= PERCENT * union.
 PERCENT = 75
 # Percent of a set, by smallest hash, that the first filter looks at.
-LOW_PERCENT = 40
+LOW_PERCENT = 35
 # Rows, and shingles, of a group that are compared in one task; a larger group takes several.
 BLOCK_ROWS = 1_000
 BLOCK_SHINGLES = 8_000_000
@@ -96,10 +96,10 @@ def _possible_rows(nodes: DataFrame) -> DataFrame:
     of one of them.  So a share of the lower part must be found elsewhere too.
     A partner's lower part may be shorter by the ratio of the sizes.
     """
-    postings = nodes.select("node", "n", F.size("grams").alias("p"), F.explode("grams").alias("gram"))
-    least = f"floor((p - (n - {_least_overlap()})) * {PERCENT} / 100) - 1"
-    return (_shared(postings).groupBy("node").agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("p").alias("p"))
-            .where(f"shared >= greatest(1, {least})").select("node"))
+    low = f"cast(ceil(n * {LOW_PERCENT} / 100) as int)"
+    least = f"floor(({low} - (n - {_least_overlap()})) * {PERCENT} / 100) - 1"
+    counts = _shared(nodes.select("node", F.explode("grams").alias("gram"))).groupBy("node").agg(F.count("*").alias("shared"))
+    return counts.join(nodes.select("node", "n"), "node").where(f"shared >= greatest(1, {least})").select("node").distinct()
 
 
 def _candidate_groups(rows: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def _group_links(rows: DataFrame, groups: DataFrame) -> DataFrame:
     hub, its shortest row, so that copies in different blocks get connected.  Rows outside the group's main component then meet every
     block; pairs within that component need no comparison.
     """
-    sized = groups.join(rows, "node")
+    sized = rows.join(bounded_broadcast(groups), "node")
     blocks = checkpointed(sized.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum(F.col("n").cast("long")) / BLOCK_SHINGLES)).cast("int").alias("blocks"),
         F.min_by("node", F.struct("n", "node")).alias("hub")))
@@ -210,13 +210,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sets = materialise(shingle_sets(docs, LOW_PERCENT), "low-shingles")
-    nodes = sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("grams").alias("grams"))
-    possible = checkpointed(_possible_rows(nodes))
     members = sets.where("node is not null").select("doc_id", "node")
-    wanted = bounded_broadcast(members.join(possible, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    rows = materialise(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["node"])
-                       .select("node", "n", "grams"), "whole-shingles")
+    # One row speaks for all with the same shingle set.  (Rows that repeat an id and a text only add to the counts.)
+    speakers = checkpointed(members.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    same = (F.col("s.doc_id").eqNullSafe(F.col("r.doc_id"))) & (F.col("s.node") == F.col("r.node"))
+    nodes = sets.alias("s").join(bounded_broadcast(speakers).alias("r"), same, "left_semi")
+    wanted = checkpointed(speakers.join(_possible_rows(nodes), "node"))
+    found = shingle_sets(docs.alias("d").join(bounded_broadcast(wanted).alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left_semi"))
+    rows = materialise(found.select("node", "n", "grams"), "whole-shingles")
     linked = connected_components(_group_links(rows, _candidate_groups(rows)))
     least = members.groupBy("node").agg(F.min("doc_id").alias("least_id")).join(linked, "node", "left").select(
         "node", "least_id", F.coalesce("component", "node").alias("component"))
