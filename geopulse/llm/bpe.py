@@ -4,7 +4,7 @@ A merge only ever joins neighbours inside one vocabulary token.  Two bytes that
 stand side by side in no token can therefore never end up in the same token,
 and the text may be cut between them: the fragments are encoded independently
 and their ids concatenated.  Fragments are short and repeat all over a corpus,
-so each task encodes a fragment once and looks it up afterwards.
+so each Python worker encodes a fragment once and looks it up afterwards.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopulse.session import ship_package, table_path
 
 WORD_BPE_FILE = "word_bpe_49k.json"
-# Fragments that a task remembers; the memory is emptied when it is full.
+# Fragments that a worker remembers; the memory is emptied when it is full.
 CACHE_FRAGMENTS = 1_000_000
 # Bytes of text that are cut and looked up at a time.
 SLICE_BYTES = 16 << 20
@@ -154,6 +155,12 @@ class FragmentEncoder:
         return joined.buffers()[2].to_pybytes()[:_offsets(joined)[-1] - 1] if len(ids) else b""
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> FragmentEncoder:
+    """The encoder of this Python worker, kept with its fragments from task to task."""
+    return FragmentEncoder(tokenizer_json)
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     """Where each value of a large binary array begins in its data, and where the last one ends."""
     at = values.buffers()[1]
@@ -201,7 +208,7 @@ def _encoded(docs: DataFrame, folder: str | None, file: str, schema: str, result
     out = to_arrow_schema(empty.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = FragmentEncoder(source.value)
+        encoder = shared_encoder(source.value)
         for batch in batches:
             rows = [result(ids, encoder.decode(ids)) for ids in encoder.encode(batch.column("text"))]
             columns = [batch.column("doc_id"), *(list(c) for c in zip(*rows))] if rows else [[] for _ in out]

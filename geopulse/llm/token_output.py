@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm.bpe import FragmentEncoder, tokenizer_source
+from geopulse.llm.bpe import shared_encoder, tokenizer_source
 from geopulse.session import run_dir, ship_package, table_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -150,7 +150,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = FragmentEncoder(source.value)
+        encoder = shared_encoder(source.value)
         part, segment, written = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
