@@ -46,7 +46,7 @@ _MASKS = [-7046029254386353131, 4354685564936845355, -3750763034362895579, 78098
 
 def _shingles(text: Column) -> Column:
     """Hashes of the word shingles of ``text``, in order; words are runs of letters and digits in lower case."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     return let(words, lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda x, i: F.xxhash64(x, *[F.get(w, i + j) for j in range(1, SHINGLE_WORDS)])))

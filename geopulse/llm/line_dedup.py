@@ -3,10 +3,10 @@
 Every window of consecutive lines that holds ``MIN_WORDS`` words selects its
 line with the smallest hash as a fingerprint.  A selection depends on nothing
 but the window, so two texts that share a run of lines with that many words
-also share a fingerprint in it.  From each fingerprint the run is followed both
-ways: a line between fingerprints is known by the lines that connect it to the
-one before and the one after.  A line whose connection already stood in an
-earlier text is repeated, and runs of repeated lines are deleted if they have
+also share the fingerprints of its windows.  From each fingerprint the match is
+extended both ways: a line of the same window is known by all lines that connect
+it to the fingerprint.  A line whose connection already stood in an earlier text
+is repeated, and runs of repeated lines are deleted if they have
 ``MIN_WORDS`` words together.
 """
 
@@ -31,36 +31,37 @@ def _lines(text: Column) -> Column:
 
 
 def _fingerprints(lines: Column, min_words: int) -> Column:
-    """Places in ``lines`` that windows select, ascending.  Each line has a word, so a window has ``min_words`` lines at most."""
-    def select(_: Column, k: Column) -> Column:
-        # Words before each line of the window; the window ends with the line that reaches the number.
-        window = F.slice(lines, k + 1, F.lit(min_words))
-        grown = F.aggregate(window, F.struct(F.lit(0).alias("w"), F.lit(None).cast("long").alias("h"), F.lit(0).alias("at"), F.lit(0).alias("j")),
-                            lambda a, x: F.when(a["w"] >= min_words, a).otherwise(F.struct(
-                                (a["w"] + x["w"]).alias("w"),
-                                F.when(a["h"] < x["h"], a["h"]).otherwise(x["h"]).alias("h"),
-                                F.when(a["h"] < x["h"], a["at"]).otherwise(a["j"]).alias("at"), (a["j"] + 1).alias("j"))))
-        return let(grown, lambda g: F.when(g["w"] >= min_words, k + g["at"]))
+    """Pairs of a fingerprint and a line that share a window, as ``fingerprint * 2^32 + line``.
 
-    return F.array_sort(F.array_distinct(F.filter(F.transform(lines, select), lambda p: p.isNotNull())))
+    A window begins at any line and ends where it has ``min_words`` words.  As
+    each line has a word, it spans ``min_words`` lines at most.
+    """
+    def pairs(_: Column, k: Column) -> Column:
+        start = F.struct(F.lit(0).alias("w"), F.lit(None).cast("long").alias("h"), F.lit(0).alias("at"), F.lit(0).alias("j"))
+        window = F.aggregate(F.slice(lines, k + 1, F.lit(min_words)), start, lambda a, x: F.when(a["w"] >= min_words, a).otherwise(F.struct(
+            (a["w"] + x["w"]).alias("w"), F.when(a["h"] < x["h"], a["h"]).otherwise(x["h"]).alias("h"),
+            F.when(a["h"] < x["h"], a["at"]).otherwise(a["j"]).alias("at"), (a["j"] + 1).alias("j"))))
+        return let(window, lambda g: F.when(g["w"] >= min_words, F.transform(
+            F.sequence(k, k + g["j"] - 1), lambda line: F.shiftleft((k + g["at"]).cast("long"), 32) + line))
+            .otherwise(F.array().cast("array<bigint>")))
+
+    return F.array_distinct(F.flatten(F.transform(lines, pairs)))
 
 
-def _connections(lines: Column, marks: Column) -> Column:
-    """``(k, w, key)`` for each line and each neighbouring fingerprint: a hash of the lines from one to the other."""
-    def chain(mark: Column, m: Column) -> Column:
-        before, after = F.coalesce(F.get(marks, m - 1), F.lit(-1)), F.coalesce(F.get(marks, m + 1), F.size(lines))
-        hashes = lambda start, stop: F.transform(F.slice(lines, start + 1, stop - start + 1), lambda x: x["h"])
-        return F.transform(F.sequence(before + 1, after - 1), lambda k: F.struct(
-            k.alias("k"), F.get(lines, k)["w"].alias("w"),
-            F.xxhash64(F.greatest(F.least(k - mark, F.lit(1)), F.lit(-1)), hashes(F.least(k, mark), F.greatest(k, mark))).alias("key")))
+def _connections(lines: Column, pairs: Column) -> Column:
+    """``(k, w, key)`` for each pair: the line's number, its words, and a hash of all lines from one to the other."""
+    def key(mark: Column, k: Column) -> Column:
+        first = F.least(k, mark)
+        between = F.transform(F.slice(lines, first + 1, F.greatest(k, mark) - first + 1), lambda x: x["h"])
+        return F.struct(k.alias("k"), F.get(lines, k)["w"].alias("w"), F.xxhash64(F.signum(k - mark), between).alias("key"))
 
-    return F.flatten(F.transform(marks, chain))
+    return F.transform(pairs, lambda p: key(F.shiftright(p, 32).cast("int"), p.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs of lines to delete: ``doc_key, first, last``, counted among the lines that hold a word."""
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.explode(let(
-        _lines(F.col("text")), lambda lines: let(_fingerprints(lines, min_words), lambda marks: _connections(lines, marks)))).alias("c"))
+        _lines(F.col("text")), lambda lines: let(_fingerprints(lines, min_words), lambda pairs: _connections(lines, pairs)))).alias("c"))
     places = materialise(keyed.select("doc_key", "c.k", "c.w", "c.key", F.struct("doc_id", "doc_key", "c.k").alias("place")), "line-keys")
     earliest = checkpointed(places.groupBy("key").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
                             .where("earliest < latest").select("key", "earliest"))
