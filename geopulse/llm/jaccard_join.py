@@ -79,13 +79,14 @@ def shingle_sets(docs: DataFrame, low_percent: int | None = None) -> DataFrame:
 
 
 def _shared(postings: DataFrame) -> DataFrame:
-    """The rows of ``postings`` whose ``gram`` occurs in several rows, with that number as ``df``.
+    """The rows of ``postings`` ``(node, gram)`` whose shingle occurs in several nodes, with its row count as ``df``.
 
-    Counts and rows come from one shuffle: both read the same exchange.
+    Counts and rows come from one shuffle: both sides need the same columns, so
+    they read the same exchange.
     """
     dealt = postings.repartition("gram")
-    counts = dealt.groupBy("gram").agg(F.count("*").alias("df")).where("df > 1")
-    return dealt.join(counts.hint("shuffle_hash"), "gram")
+    counts = dealt.groupBy("gram").agg(F.count("*").alias("df"), F.min("node").alias("low"), F.max("node").alias("high"))
+    return dealt.join(counts.where("low < high").select("gram", "df").hint("shuffle_hash"), "gram")
 
 
 def _possible_rows(nodes: DataFrame) -> DataFrame:
@@ -104,9 +105,9 @@ def _possible_rows(nodes: DataFrame) -> DataFrame:
 
 def _candidate_groups(rows: DataFrame) -> DataFrame:
     """``(node, component)``: groups that no link leaves, by shared shingles of the rarest quarter."""
-    postings = rows.select("node", "n", F.explode("grams").alias("gram"))
-    rare = (_shared(postings).groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
-            .where(f"size(grams) >= {_least_overlap()}")
+    shared = _shared(rows.select("node", F.explode("grams").alias("gram")))
+    rare = (shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("grams"))
+            .join(rows.select("node", "n"), "node").where(f"size(grams) >= {_least_overlap()}")
             .select("node", F.explode(F.expr(f"slice(grams, 1, size(grams) - {_least_overlap()} + 1).gram")).alias("gram")))
     rare = checkpointed(rare)
     first = checkpointed(rare.groupBy("gram").agg(F.min("node").alias("a"), F.count("*").alias("df")).where("df > 1"))
