@@ -91,8 +91,8 @@ def regression_metrics(df: DataFrame, keys: list[str], actual: str = "y_real", p
     err = F.col(predicted) - F.col(actual)
     g = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"),
                              F.avg(F.abs(err)).alias("mae"), F.sum(err * err).alias("__sse"),
-                             F.sum(F.col(actual)).alias("__s"), F.sum(F.col(actual) * F.col(actual)).alias("__s2"))
-    sst = F.col("__s2") - F.col("__s") * F.col("__s") / F.col("n")
+                             F.var_pop(actual).alias("__var"))
+    sst = F.col("__var") * F.col("n")  # exactly 0 for a constant series, where R-squared is undefined
     return g.select(*keys, "n", "mse", F.sqrt("mse").alias("rmse"), "mae",
                     F.when(sst != 0, F.lit(1.0) - F.col("__sse") / sst).alias("r2"))
 

@@ -72,7 +72,7 @@ def with_country_lookup(df: DataFrame, countries: DataFrame, key: str = "country
 
 
 def _normalised(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def series_by_name(df: DataFrame, names: DataFrame, countries: DataFrame, key: str = "country",

@@ -6,37 +6,28 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows of a file that are numbered together.
+STRETCH_ROWS = 1_000_000
+
 
 def with_record_id(df: DataFrame, id_col: str = "record_id") -> DataFrame:
-    """Give every row an identifier that survives retries, re-runs and re-partitioning.
+    """Give every row an identifier made of its content and its ordinal among identical rows.
+
+    The set of ids depends on the rows alone, whatever files or partitions they
+    lie in; identical rows get different ids and may swap them.
 
-    For a DataFrame read from files, the id is a SHA-256 of the file path and
-    the row's index within that file: identical rows get different ids, and
-    the same input gives the same ids however it is split, with no shuffle.
-    Other DataFrames fall back to a content hash plus the row's ordinal among
-    identical rows (one shuffle on the hash).
+    Copies are numbered within a stretch of a file (or, for rows that don't
+    come from files, a partition), and each stretch is offset by the copies in
+    earlier ones.  A group of copies that holds a third of the rows is thus
+    numbered by many tasks.
     """
     try:
-        meta = df.select(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        meta.schema  # resolves the metadata columns now, so a missing source fails here
+        stretch = F.struct(F.col("_metadata.file_path"), F.floor(F.col("_metadata.row_index") / STRETCH_ROWS))
+        df.select(stretch).schema  # resolves the metadata columns now, so a missing source shows here
     except AnalysisException:
-        return _content_record_id(df, id_col)
-    key = F.concat_ws(":", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-    return df.select("*", F.sha2(key, 256).alias(id_col))
-
-
-def _content_record_id(df: DataFrame, id_col: str) -> DataFrame:
-    """Content hash plus the row's ordinal among identical rows, without a hot group.
-
-    Copies are numbered within (hash, input partition), and each partition's
-    numbers are offset by the copies of that hash in earlier partitions (a
-    count table with one row per hash and partition).  A group of copies
-    holding a third of the rows is thus spread over all input partitions.
-    The set of ids does not depend on partitioning; identical rows may swap
-    ids between themselves.
-    """
+        stretch = F.spark_partition_id()
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-    hashed = df.select("*", digest.alias("__h"), F.spark_partition_id().alias("__p"))
+    hashed = df.select("*", digest.alias("__h"), stretch.alias("__p"))
     local = F.row_number().over(Window.partitionBy("__h", "__p").orderBy("__h"))
     counts = hashed.groupBy("__h", "__p").agg(F.count(F.lit(1)).alias("__c"))
     before = F.sum("__c").over(Window.partitionBy("__h").orderBy("__p")

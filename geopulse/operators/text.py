@@ -69,7 +69,8 @@ def theme_tfidf_vectors(themes: DataFrame, id_col: str, terms_col: str) -> DataF
     the vectors are scaled by IDF + 1 with an element-wise product.  The
     scaling vector has one entry per term, a bounded vocabulary.
     """
-    cv = CountVectorizer(inputCol=terms_col, outputCol="__tf", minDF=1.0).fit(themes)
+    n_terms = themes.select(F.explode(terms_col)).distinct().count()
+    cv = CountVectorizer(inputCol=terms_col, outputCol="__tf", minDF=1.0, vocabSize=max(1, n_terms)).fit(themes)
     tf = cv.transform(themes)
     idf_model = IDF(inputCol="__tf", outputCol="__idf", minDocFreq=0).fit(tf)
     scale = Vectors.dense(idf_model.idf.toArray() + 1.0)

@@ -52,27 +52,24 @@ def document_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return PR.null_profile(read_documents(spark, root), DOCUMENT_COLUMNS)
 
 
-def theme_counts(spark: SparkSession, root: str, out: str | None = None,
+def theme_counts(spark: SparkSession, root: str,
                  jdbc_url: str | None = None, jdbc_table: str = "theme_counts",
                  jdbc_properties: dict | None = None) -> DataFrame:
     """Occurrences of every theme in documents after the cutoff, published most frequent first.
 
     The counts are published to the serving database table ``jdbc_table``
     (``jdbc_url``; a local session without one uses an in-process database)
-    and read back from it.  On a cluster with no database configured they
-    are written as a Parquet table under ``out`` instead.
+    and read back from it.  A cluster needs a database url.
     """
     from geopulse.sources.jdbc import read_jdbc, serving_url, write_jdbc
     counts = D.theme_counts(D.theme_documents(read_documents(spark, root)))
     ordered = counts.orderBy(F.col("occurrences").desc(), F.col("theme").asc())
     url = serving_url(spark, jdbc_url)
-    if url:
-        props = jdbc_properties or {}
-        write_jdbc(ordered, url, jdbc_table, "overwrite", props)
-        return read_jdbc(spark, url, jdbc_table, props).select("theme", F.col("occurrences").cast("bigint"))
-    out = out or f"{run_dir(spark, 'theme_counts')}/theme_counts"
-    write_table(ordered, out)
-    return spark.read.parquet(out)
+    if not url:
+        raise ValueError("theme_counts needs a database url on a cluster")
+    props = jdbc_properties or {}
+    write_jdbc(ordered, url, jdbc_table, "overwrite", props)
+    return read_jdbc(spark, url, jdbc_table, props).select("theme", F.col("occurrences").cast("bigint"))
 
 
 def theme_multi_hot(spark: SparkSession, root: str, size: int = D.VOCABULARY_SIZE,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,8 +17,16 @@ from geopulse.operators.records import with_record_id
 from geopulse.session import run_dir
 from geopulse.sources.tables import read_documents, read_table, write_table
 
-# Names given to the three word-vector clusters, in cluster order.
-LABEL_NAMES = ["ECONOMIC", "SOCIAL", "POLITICAL"]
+# Tokens that speak for each name of a theme cluster.
+NAME_TOKENS = {
+    "ECONOMIC": ["econ", "economic", "economy", "trade", "market", "markets", "finance", "financial", "bank", "banking", "price",
+                 "prices", "debt", "tax", "fiscal", "currency", "investment", "business", "industry", "employment", "income"],
+    "SOCIAL": ["soc", "social", "health", "medical", "disease", "education", "school", "family", "children", "culture", "religion",
+               "language", "ethnicity", "community", "crime", "migration", "refugees", "housing", "poverty", "women", "youth"],
+    "POLITICAL": ["pol", "political", "politics", "policy", "government", "governance", "election", "elections", "legislation",
+                  "democracy", "parliament", "party", "leader", "military", "security", "conflict", "war", "protest", "treaty",
+                  "diplomacy", "sovereignty"],
+}
 VECTOR_SIZE = 100
 TFIDF_TERMS = 5000
 
@@ -50,15 +60,31 @@ def theme_word_vectors(spark: SparkSession, root: str, size: int = VECTOR_SIZE,
     return TX.word_vectors(model)
 
 
-def theme_labels(spark: SparkSession, root: str, names: list[str] | None = None, k: int = 3, seed: int = 42,
+def name_clusters(tokens: DataFrame, names: dict[str, list[str]]) -> dict[int, str]:
+    """Name each cluster from its tokens ``(cluster, token, n)``.
+
+    A name's evidence in a cluster is the share of the cluster's tokens that
+    speak for it.  Each name is given once, so that the evidence is largest
+    over all clusters together; how the clusters are numbered plays no part,
+    except that it settles ties.  There must be a name for every cluster.
+    """
+    rows = tokens.groupBy("cluster").agg(F.sum("n").alias("all"), *[
+        F.sum(F.when(F.lower("token").isin(words), F.col("n")).otherwise(0)).alias(name) for name, words in names.items()]).collect()
+    share = {r["cluster"]: {name: r[name] / r["all"] for name in names} for r in rows}
+    clusters = sorted(share)
+    best = max(permutations(names, len(clusters)), key=lambda order: sum(share[c][name] for c, name in zip(clusters, order)))
+    return dict(zip(clusters, best))
+
+
+def theme_labels(spark: SparkSession, root: str, names: dict[str, list[str]] | None = None, k: int = 3, seed: int = 42,
                  out: str | None = None) -> DataFrame:
     """Label every theme by clustering the mean word vector of its tokens into ``k`` groups.
 
-    Clusters are numbered by their smallest member theme and named from
-    ``names`` in that order (read ``cluster_top_tokens`` to choose them).
+    Clusters are named by their own tokens, see :func:`name_clusters`;
+    ``names`` lists the tokens that speak for each name.
     The theme-to-label table is written, overwriting, and returned.
     """
-    names = names or LABEL_NAMES
+    names = names or NAME_TOKENS
     counts = _theme_counts(spark, root)
     sentences = counts.select("theme", tokens_of(F.col("theme")).alias("tokens"))
     model = TX.train_word_vectors(sentences, "tokens", "theme", VECTOR_SIZE, 5, 1, seed)
@@ -66,7 +92,10 @@ def theme_labels(spark: SparkSession, root: str, names: list[str] | None = None,
     feats = pooled.select("theme", array_to_vector("vector").alias("features"))
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     assigned = TX.renumber_by_smallest_member(km.transform(feats).select("theme", "cluster"), "theme", "cluster")
-    label = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("cluster") + 1)
+    assigned = assigned.checkpoint()
+    tokens = (sentences.join(assigned, "theme").select("cluster", F.explode("tokens").alias("token"))
+              .groupBy("cluster", "token").agg(F.count("*").alias("n")))
+    label = F.create_map(*[F.lit(x) for pair in name_clusters(tokens, names).items() for x in pair])[F.col("cluster")]
     labels = counts.join(assigned, "theme").select("theme", "occurrences", label.alias("cluster_name"))
     out = out or f"{run_dir(spark, 'theme_labels')}/theme_labels"
     write_table(labels, out)

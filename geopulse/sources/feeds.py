@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopulse.operators.joins import bounded_broadcast
 from geopulse.schemas import DOCUMENT_FIELDS, EVENT_SCHEMA
 
 
@@ -20,16 +21,20 @@ def read_events_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Document files with a header line: columns taken by name (order in the file does not matter).
+    """Document files with a header line: columns taken by name, by each file's own header.
 
-    Every column is read as text and then converted, so a header that lists
-    the columns in another order, or omits one, still gives the fixed schema.
+    Every column is read as text and then converted, so files that list the
+    columns in different orders, or omit some, still give the fixed schema.
     """
-    raw = (spark.read.option("sep", "\t").option("header", True).option("quote", "")
-                .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    known = F.array(*[F.lit(name) for name, _ in DOCUMENT_FIELDS])
+    lines = spark.read.text(path).select(F.split("value", "\t").alias("parts"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.size(F.array_except("parts", known)) == 0
+    headers = lines.where(is_header).groupBy("file").agg(F.first("parts").alias("header"))
+    named = lines.where(~is_header).join(bounded_broadcast(headers), "file")
     cols = []
     for name, dtype in DOCUMENT_FIELDS:
-        c = F.col(name) if name in raw.columns else F.lit(None).cast("string")
+        at = F.array_position("header", name).cast("int")
+        c = F.when(at > 0, F.get("parts", at - 1))
         c = F.when(c != F.lit(""), c)
         cols.append((c if dtype.typeName() == "string" else c.try_cast(dtype)).alias(name))
-    return raw.select(*cols)
+    return named.select(*cols)

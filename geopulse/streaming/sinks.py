@@ -50,7 +50,7 @@ def merge_into_partitions(batch: DataFrame, target: str, partition_col: str, sta
     # A folder of its own for this attempt: it is new, so removing it afterwards touches nothing else.
     staging = f"{staging}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.parquet(staging).repartition(partition_col)
+    (spark.read.parquet(staging).hint("rebalance", partition_col)
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy(partition_col).parquet(target))
     remove_own_folder(spark, staging)
