@@ -82,9 +82,10 @@ def _shared(postings: DataFrame) -> DataFrame:
     """The rows of ``postings`` ``(node, gram)`` whose shingle occurs in several nodes, with its row count as ``df``.
 
     Counts and rows come from one shuffle: both sides need the same columns, so
-    they read the same exchange.
+    they read the same exchange.  Nulls are ruled out first, or a later join
+    would do so on one side only and make the exchanges differ.
     """
-    dealt = postings.repartition("gram")
+    dealt = postings.where("node is not null and gram is not null").repartition("gram")
     counts = dealt.groupBy("gram").agg(F.count("*").alias("df"), F.min("node").alias("low"), F.max("node").alias("high"))
     return dealt.join(counts.where("low < high").select("gram", "df").hint("shuffle_hash"), "gram")
 
