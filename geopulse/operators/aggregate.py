@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 
 def weighted_mean(df: DataFrame, keys: list[str], values: dict[str, str], weight: str,
-                  weight_total: str | None = None) -> DataFrame:
+                  weight_total: str | None = None, also: list[Column] | None = None) -> DataFrame:
     """Per group, ``sum(x * w) / sum(w)`` for each ``{output: x}``; NULL (not an error) when ``sum(w)`` is 0.
 
     Rows must already be complete; the caller decides which NULLs drop a row.
+    ``also`` holds further aggregates of the same groups.
     """
     w = F.col(weight)
     aggs = [F.try_divide(F.sum(F.col(x) * w), F.sum(w)).alias(name) for name, x in values.items()]
     if weight_total:
         aggs.append(F.sum(w).alias(weight_total))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *(also or []))
 
 
 def top_k(df: DataFrame, key: str, k: int, ascending: bool = False, count_name: str = "count",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.parse import parse_date
@@ -33,20 +33,20 @@ def events_silver(events: DataFrame, allowed: DataFrame, cutoff: str | _dt.date
     return keep_keys(recent, allowed, "ActionGeo_CountryCode", allowed_key="country", bounded=bounded)
 
 
-def clean_events(silver: DataFrame) -> DataFrame:
-    """The columns the index needs, with incomplete rows removed."""
+def clean_events(silver: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The columns the index needs, and those of ``keep``, with incomplete rows removed."""
     cols = silver.select(
         "event_date",
         F.col("Actor1CountryCode").alias("actor_country"),
         F.col("ActionGeo_CountryCode").alias("country"),
-        "NumMentions", "GoldsteinScale", "AvgTone")
+        "NumMentions", "GoldsteinScale", "AvgTone", *(keep or []))
     return cols.na.drop(how="any", subset=INDEX_INPUTS)
 
 
-def daily_index(clean: DataFrame) -> DataFrame:
-    """Per day and country, the mention-weighted mean Goldstein score and tone."""
+def daily_index(clean: DataFrame, also: list[Column] | None = None) -> DataFrame:
+    """Per day and country, the mention-weighted mean Goldstein score and tone, and the aggregates of ``also``."""
     return weighted_mean(clean, ["event_date", "country"],
-                         {"goldstein_wa": "GoldsteinScale", "tone_wa": "AvgTone"}, "NumMentions")
+                         {"goldstein_wa": "GoldsteinScale", "tone_wa": "AvgTone"}, "NumMentions", also=also)
 
 
 # Reasons a raw event row leaves the silver and gold jobs, in the order the rules apply.

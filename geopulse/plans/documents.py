@@ -12,10 +12,11 @@ from geopulse.operators import documents as D
 from geopulse.operators import profile as PR
 from geopulse.operators.joins import keep_keys
 from geopulse.operators.records import with_record_id
+from geopulse.operators.select import as_date, compact_date_floor
 from geopulse.plans.common import document_countries
 from geopulse.schemas import DOCUMENT_COLUMNS
 from geopulse.session import run_dir
-from geopulse.sources.tables import read_documents, read_table, write_table
+from geopulse.sources.tables import read_documents, read_events, read_table, write_table
 
 log = logging.getLogger("geopulse")
 
@@ -99,7 +100,10 @@ def documents_drop_report(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_documents(spark: SparkSession, root: str) -> DataFrame:
     """Filtered documents of the top countries with themes, each with a stable record id."""
-    docs = with_record_id(read_table(spark, root, "news_docs"))
+    return _kept(spark, root, with_record_id(read_table(spark, root, "news_docs")))
+
+
+def _kept(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
     filtered = D.filter_documents(docs).where(F.col("THEMES").isNotNull())
     return keep_keys(filtered, document_countries(spark, root), "country", bounded=True)
 
@@ -138,3 +142,37 @@ def daily_economic_tone(spark: SparkSession, root: str, labels: DataFrame | None
     """Per country and day, the mean economic tone of labelled documents."""
     shares = document_label_shares(spark, root, labels)
     return D.daily_mean(shares, ["country", "doc_date"], "economic_tone", "economic_tone")
+
+
+def country_tone_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and day, the article-weighted mean tone of all documents that get labelled.
+
+    A second indicator beside the stability index.  Documents without a tone
+    count in ``docs`` but not in the mean, which is NULL when no articles stand behind it.
+    """
+    kept = _kept(spark, root, read_documents(spark, root))
+    articles = F.when(F.col("tone_avg").isNotNull(), F.col("NUMARTS"))
+    return kept.groupBy("country", "doc_date").agg(
+        F.try_divide(F.sum(F.col("tone_avg") * articles), F.sum(articles)).alias("tone_index"),
+        F.count(F.lit(1)).alias("docs"))
+
+
+def event_document_links(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Events that documents cite, each with its number of documents and their mean tone.
+
+    The links, one row per document and cited event, are written to ``out``.
+    Re-sent copies of an event are one event; an id that a document repeats is
+    one citation.  Ids of unknown events give nothing.
+    """
+    docs = with_record_id(read_table(spark, root, "news_docs")).where(compact_date_floor("DATE", D.DOCUMENT_CUTOFF))
+    cited = (docs.select("record_id", P.parse_date("DATE").alias("doc_date"), P.tone_average("TONE").alias("doc_tone"),
+                         F.explode(F.array_distinct(P.event_ids("CAMEOEVENTIDS"))).alias("event_id"))
+             .where(F.col("doc_date") > as_date(D.DOCUMENT_CUTOFF)))
+    events = (read_events(spark, root)
+              .select(F.col("GLOBALEVENTID").alias("event_id"), P.parse_date("SQLDATE").alias("event_date"),
+                      F.col("ActionGeo_CountryCode").alias("country"), F.col("GoldsteinScale").alias("goldstein"))
+              .dropDuplicates(["event_id"]))
+    out = out or f"{run_dir(spark, 'event_document_links')}/links"
+    write_table(cited.join(events, "event_id"), out)
+    return spark.read.parquet(out).groupBy("event_id", "event_date", "country", "goldstein").agg(
+        F.count(F.lit(1)).alias("docs"), F.avg("doc_tone").alias("tone_avg"))

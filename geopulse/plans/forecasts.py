@@ -9,6 +9,7 @@ Results of all countries are published in one write.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -51,7 +52,7 @@ def _publish(spark: SparkSession, rows: DataFrame, job: str, out: str | None, da
 
 
 def stability_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_PARAMS,
-                            horizon: int = FE.HORIZON) -> DataFrame:
+                            horizon: int = FE.HORIZON, seed_of: Callable[[str], int] = key_seed) -> DataFrame:
     """Train/test/future predictions of every country, plus report rows for skipped or failed ones."""
     feats = FE.STABILITY_FEATURES
     split = TS.time_split(frame, "country", "event_date").select("country", "event_date", "part", "y", *feats)
@@ -67,7 +68,7 @@ def stability_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_P
             return report_row(pdf, ["country"], names, f"skipped: {len(known)} feature rows")
         train = known[known["part"] == "train"]
         model = fit_forest(train[feats].to_numpy(float), train["y"].to_numpy(float), params,
-                           key_seed(pdf["country"].iloc[0]))
+                           seed_of(pdf["country"].iloc[0]))
         out = pdf[["country", "event_date", "part"]].copy()
         out["y_pred"] = model.predict(pdf[feats].to_numpy(float))
         out["y_real"] = pdf["y"].to_numpy(float)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from geopulse.operators import alerts as AL
 from geopulse.operators import events as E
 from geopulse.operators import features as FE
+from geopulse.operators.joins import with_country_lookup
 from geopulse.plans.common import document_countries
 from geopulse.plans.forecasts import STABILITY_PARAMS, stability_forecast_rows
-from geopulse.plans.ingest import land_archives, read_archives
+from geopulse.plans.ingest import land_archives, load_archived_events, read_archives, report_checksums
 from geopulse.schemas import INDEX_SCHEMA, SILVER_EVENT_SCHEMA
 from geopulse.session import run_dir
 from geopulse.sources import archives as AR
 from geopulse.sources.csv_io import write_csv
-from geopulse.sources.tables import read_events, write_table
+from geopulse.sources.tables import read_country_codes, read_events, read_table, write_table
 
 log = logging.getLogger("geopulse")
 
@@ -26,12 +27,14 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
     """Run the whole daily refresh and return the alerts it raises.
 
     1. Land the archives of the day before ``run_date`` (default: the latest
-       landing day) and report their status.
+       landing day), report their status and checksums, and bring the event
+       table up to date from them.
     2. Rebuild the country table, silver events (partitioned by day) and the
        gold index (table and CSV export).
     3. Refit every country's forest and publish one prediction table.
     4. Raise future alerts (predictions after ``run_date``) and past alerts
-       (actuals up to ``run_date``) on the published predictions.
+       (actuals up to ``run_date``) on the published predictions, with the
+       countries' names.
 
     Each stage reads the table the previous one wrote.
     """
@@ -45,11 +48,13 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
     wanted = archives.join(names.where("landed").select("file_name"), "file_name", "left_semi")
     status = land_archives(wanted, f"{out}/raw").collect()
     log.info("daily_refresh: landed %s", [(r["file_name"], r["status"]) for r in status])
+    report_checksums(wanted, read_table(spark, root, "feed_files"))
+    events = load_archived_events(read_events(spark, root), wanted, f"{out}/loaded").drop("source_file")
 
     countries = f"{out}/countries"
     write_table(document_countries(spark, root).coalesce(1), countries)
     allowed = spark.read.parquet(countries)
-    write_table(E.events_silver(read_events(spark, root), allowed), f"{out}/silver",
+    write_table(E.events_silver(events, allowed), f"{out}/silver",
                 partition_by=["event_date"])
     silver = spark.read.schema(SILVER_EVENT_SCHEMA).parquet(f"{out}/silver")
     write_table(E.daily_index(E.clean_events(silver)), f"{out}/gold")
@@ -66,5 +71,6 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
         "country", "event_date", F.lit("future").alias("kind"), F.col("y_pred").alias("value"), "threshold")
     past = AL.past_alerts(preds, run_date).select(
         "country", "event_date", F.lit("past").alias("kind"), F.col("y_real").alias("value"), "threshold")
-    write_table(future.unionByName(past), f"{out}/alerts")
+    alerts = with_country_lookup(future.unionByName(past), read_country_codes(spark, root))
+    write_table(alerts.select("country", "country_name", "event_date", "kind", "value", "threshold"), f"{out}/alerts")
     return spark.read.parquet(f"{out}/alerts")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geopulse.functions.text import theme_tokens as tokens_of
 from geopulse.operators import documents as D
 from geopulse.operators import text as TX
+from geopulse.operators.joins import bounded_broadcast
 from geopulse.operators.records import with_record_id
 from geopulse.session import run_dir
 from geopulse.sources.tables import read_documents, read_table, write_table
@@ -102,6 +103,30 @@ def theme_labels(spark: SparkSession, root: str, names: dict[str, list[str]] | N
     return spark.read.parquet(out)
 
 
+def theme_label_quality(spark: SparkSession, root: str, labels: DataFrame | None = None) -> DataFrame:
+    """How well the theme clusters agree with hand-labelled themes, and the names that would fit best.
+
+    ``labels`` holds ``theme`` and ``cluster_name``; by default the result of
+    :func:`theme_labels`.  ``suggested_name`` gives every cluster another name
+    so that as many reviewed themes as possible keep their hand label.
+    """
+    labels = (labels if labels is not None else theme_labels(spark, root)).select("theme", "cluster_name")
+    hand = F.upper(F.regexp_replace("label", r"(?U)^\s+|\s+$", ""))
+    reviews = (read_table(spark, root, "theme_reviews").select("theme", hand.alias("hand"))
+               .where(F.col("hand").isin(*NAME_TOKENS)).distinct())
+    per_name = [F.count_if(F.col("hand") == name).alias(name.lower()) for name in NAME_TOKENS]
+    # One row per cluster, so at most as many as there are names.
+    counts = (labels.join(bounded_broadcast(reviews), "theme", "left").groupBy("cluster_name")
+              .agg(*per_name, F.count_if(F.col("hand") == F.col("cluster_name")).alias("agreed")).orderBy("cluster_name").collect())
+    best = max(permutations(NAME_TOKENS, len(counts)), key=lambda names: sum(r[n.lower()] for r, n in zip(counts, names)))
+    rows = []
+    for r, suggested in zip(counts, best):
+        n = r["economic"] + r["social"] + r["political"]
+        rows.append((r["cluster_name"], r["economic"], r["social"], r["political"], r["agreed"] / n if n else None, suggested))
+    return spark.createDataFrame(rows, "cluster_name string, economic bigint, social bigint, political bigint, "
+                                       "agreement double, suggested_name string")
+
+
 def _theme_vectors(spark: SparkSession, root: str) -> DataFrame:
     themes = theme_tokens(spark, root).select("theme", F.transform("tokens", F.lower).alias("terms"))
     return TX.theme_tfidf_vectors(themes, "theme", "terms")
