@@ -26,10 +26,10 @@ _TREE_CHUNK = 25
 @dataclass(frozen=True)
 class ForestParams:
     n_trees: int = 200
-    max_depth: int = 4
+    max_depth: int | None = 4  # None: as deep as the other limits allow
     min_samples_leaf: int = 1
     min_samples_split: int = 2
-    max_features: float | int | str = 1.0  # fraction, count, "all", "onethird" or "sqrt"
+    max_features: float | int | str = 1.0  # fraction, count, "all", "onethird", "sqrt" or "log2"
     bootstrap: bool = True
 
 
@@ -45,6 +45,8 @@ def _n_features(p: int, spec) -> int:
         return max(1, int(np.ceil(p / 3.0)))
     if spec == "sqrt":
         return max(1, int(np.ceil(np.sqrt(p))))
+    if spec == "log2":
+        return max(1, int(np.log2(p)))
     if isinstance(spec, float):
         return max(1, min(p, int(np.ceil(spec * p))))
     return max(1, min(p, int(spec)))
@@ -53,19 +55,22 @@ def _n_features(p: int, spec) -> int:
 def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.Generator):
     """Grow one chunk of trees on bootstrap samples ``Xb`` (T x n x p), ``yb`` (T x n).
 
-    Nodes use heap numbering (children of k are 2k+1 and 2k+2).  Returns
-    arrays of shape (T, M): split feature (-1 for leaves), threshold, node
-    value and impurity decrease.
+    Nodes are numbered as they appear, level by level; the two children of a
+    node stand side by side.  Returns arrays of shape (T, M): split feature (-1
+    for leaves), threshold, node value, impurity decrease, left child and rows.
     """
     T, n, p = Xb.shape
-    D = params.max_depth
-    M = 2 ** (D + 1) - 1
+    D = n if params.max_depth is None else min(params.max_depth, n)
+    M = min(2 ** (min(D, 40) + 1) - 1, 2 * n - 1)
     feature = np.full((T, M), -1, dtype=np.int64)
     threshold = np.zeros((T, M))
     value = np.zeros((T, M))
     gain = np.zeros((T, M))
     k = _n_features(p, params.max_features)
-    allowed = (np.argsort(rng.random((T, M, p)), axis=2) < k) if k < p else None
+    child = np.zeros((T, M), dtype=np.int64)
+    rows = np.zeros((T, M), dtype=np.int64)
+    rows[:, 0] = n
+    level, used = np.zeros(T, dtype=np.int64), np.ones(T, dtype=np.int64)  # where this level begins, nodes so far
     tix = np.arange(T)[:, None]
     node = np.zeros((T, n), dtype=np.int64)
     value[:, 0] = yb.mean(axis=1)
@@ -76,8 +81,8 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
     b2 = (np.arange(T) * n)[:, None, None]
     jj = np.arange(p)[None, None, :]
     Xf, yf = Xb.ravel(), yb.ravel()
-    small = np.int8 if M < 127 else np.int16
-    for depth in range(D):
+    small = np.int8 if M < 127 else np.int16 if M < 32_767 else np.int32
+    for _ in range(D):
         # Group each sorted column by node, keeping value order inside a node
         # (a stable radix sort of small node numbers).
         node_sorted = np.take(node.ravel(), b2 + order).astype(small)
@@ -107,13 +112,13 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
         with np.errstate(divide="ignore", invalid="ignore"):
             score = ls * ls / nl + (tot - ls) ** 2 / nr
         nxt = np.concatenate([xs[:, 1:], xs[:, -1:]], axis=1)
-        level_lo, level_hi = 2 ** depth - 1, 2 ** (depth + 1) - 1
-        active = ((seg >= level_lo) & (seg < level_hi) & (size >= params.min_samples_split)
+        active = ((seg >= level[:, None]) & (size >= params.min_samples_split)
                   & (size >= 2 * params.min_samples_leaf))
         valid = (active[:, :, None] & (nl >= params.min_samples_leaf) & (nr >= params.min_samples_leaf)
                  & (nxt > xs))
-        if allowed is not None:
-            valid &= allowed[tix, seg]
+        if k < p:
+            allowed = np.argsort(rng.random((T, int((used - level).max()), p)), axis=2) < k
+            valid &= allowed[tix, np.maximum(seg - level[:, None], 0)]
         score = np.where(valid, score, -np.inf)
         best_j = np.argmax(score, axis=2)
         row_max = np.take_along_axis(score, best_j[:, :, None], axis=2)[:, :, 0]
@@ -143,6 +148,10 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
         feature[t_idx, k_idx] = j_idx
         threshold[t_idx, k_idx] = thr
         gain[t_idx, k_idx] = parent_sse[split] - best_sse[split]
+        n_splits = np.bincount(t_idx, minlength=T)
+        rank = np.arange(len(t_idx)) - (np.cumsum(n_splits) - n_splits)[t_idx]
+        child[t_idx, k_idx] = left = used[t_idx] + 2 * rank
+        level, used = used, used + 2 * n_splits
         # Move the samples of split nodes to their children.
         f_node = feature[tix, node]
         is_split = np.zeros((T, M), dtype=bool)
@@ -150,46 +159,66 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
         moving = is_split[tix, node]
         xv = np.take(Xf, (b2[:, :, 0] + np.arange(n)[None, :]) * p + np.maximum(f_node, 0))
         go_left = xv <= threshold[tix, node]
-        node = np.where(moving, np.where(go_left, 2 * node + 1, 2 * node + 2), node)
+        node = np.where(moving, child[tix, node] + ~go_left, node)
         flat = (tix * M + node).ravel()
         sums = np.bincount(flat, weights=yb.ravel(), minlength=T * M).reshape(T, M)
         counts = np.bincount(flat, minlength=T * M).reshape(T, M)
         children = np.zeros((T, M), dtype=bool)
-        children[t_idx, 2 * k_idx + 1] = True
-        children[t_idx, 2 * k_idx + 2] = True
+        children[t_idx, left] = children[t_idx, left + 1] = True
         value = np.where(children & (counts > 0), sums / np.maximum(counts, 1), value)
-    return feature, threshold, value, gain
+        rows = np.where(children, counts, rows)
+    return feature, threshold, value, gain, child, rows
 
 
 class Forest:
     """A fitted forest: ``predict`` averages the trees; ``importances`` sum to 1."""
 
-    def __init__(self, chunks: list[tuple], n_features: int, depth: int):
+    def __init__(self, chunks: list[tuple], n_features: int):
         self.chunks = chunks
         self.n_features = n_features
-        self.depth = depth
 
     def predict(self, X: np.ndarray) -> np.ndarray:
+        trees = sum(len(chunk[0]) for chunk in self.chunks)
+        return self.pruned_predictions(X, [trees], [None], [0])[trees, None, 0]
+
+    def pruned_predictions(self, X: np.ndarray, n_trees: list[int], depths: list[int | None],
+                           min_splits: list[int]) -> dict[tuple, np.ndarray]:
+        """Predictions of all smaller forests inside this one, by ``(trees, depth, rows to split)``.
+
+        A tree with a lower depth or more rows to split a node is this tree cut
+        off earlier, and fewer trees are the first ones, so none of them has to
+        be fitted by itself.
+        """
         X = np.asarray(X, dtype=float)
-        m = len(X)
-        total, trees = np.zeros(m), 0
-        rows = np.arange(m)[None, :]
-        for feature, threshold, value, _ in self.chunks:
-            T = feature.shape[0]
-            tix = np.arange(T)[:, None]
-            node = np.zeros((T, m), dtype=np.int64)
-            for _ in range(self.depth):
-                f = feature[tix, node]
-                inner = f >= 0
-                xv = X[rows.repeat(T, 0), np.maximum(f, 0)]
-                node = np.where(inner, np.where(xv <= threshold[tix, node], 2 * node + 1, 2 * node + 2), node)
-            total += value[tix, node].sum(axis=0)
-            trees += T
-        return total / trees
+        column = np.arange(len(X))[None, :]
+        votes: dict[tuple, list] = {(d, s): [] for d in depths for s in min_splits}
+        for feature, threshold, value, _, child, rows in self.chunks:
+            tix = np.arange(len(feature))[:, None]
+            for s in min_splits:
+                node, depth = np.zeros((len(feature), len(X)), dtype=np.int64), 0
+                last = max((d for d in depths if d is not None), default=0)
+                while True:
+                    inner = (feature[tix, node] >= 0) & (rows[tix, node] >= s)
+                    if depth in depths:
+                        votes[depth, s].append(value[tix, node])
+                    if not inner.any() or (None not in depths and depth >= last):
+                        break
+                    right = X[column, np.maximum(feature[tix, node], 0)] > threshold[tix, node]
+                    node = np.where(inner, child[tix, node] + right, node)
+                    depth += 1
+                # Whatever is deeper than the trees are ends at the leaves.
+                for d in depths:
+                    if d is None or d > depth:
+                        votes[d, s].append(value[tix, node])
+        out = {}
+        for (d, s), values in votes.items():
+            sums = np.cumsum(np.concatenate(values), axis=0)
+            out |= {(t, d, s): sums[t - 1] / t for t in n_trees}
+        return out
 
     def importances(self) -> np.ndarray:
         imp = np.zeros(self.n_features)
-        for feature, _, _, gain in self.chunks:
+        for feature, _, _, gain, *_ in self.chunks:
             inner = feature >= 0
             np.add.at(imp, feature[inner], gain[inner])
         s = imp.sum()
@@ -209,4 +238,4 @@ def fit_forest(X: np.ndarray, y: np.ndarray, params: ForestParams, seed: int) ->
         boot = rng.integers(0, n, (T, n)) if params.bootstrap else np.tile(np.arange(n), (T, 1))
         chunks.append(_grow(X[boot], y[boot], params, rng))
         left -= T
-    return Forest(chunks, X.shape[1], params.max_depth)
+    return Forest(chunks, X.shape[1])

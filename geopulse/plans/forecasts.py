@@ -20,6 +20,7 @@ from geopulse.operators import features as FE
 from geopulse.operators import timeseries as TS
 from geopulse.operators.forest import ForestParams, fit_forest, key_seed
 from geopulse.operators.grouped import STATUS, for_each_key, report_row
+from geopulse.operators.joins import bounded_broadcast
 from geopulse.plans.common import stability_index
 from geopulse.session import run_dir
 from geopulse.sources.tables import write_table
@@ -181,73 +182,87 @@ def recursive_forecast(spark: SparkSession, root: str, params: ForestParams = ST
                     out or f"{base}/predictions", "event_date")
 
 
-# Settings tried by the grid search: trees, depth, rows per leaf, rows to split.
-DEFAULT_GRID = [(50, 3, 4, 20), (50, 4, 4, 20), (50, 3, 6, 30), (50, 4, 6, 30)]
-GRID_SCHEMA = ("country string, setting int, n_trees int, max_depth int, min_samples_leaf int, "
-               "min_samples_split int, cv_mse double, status string")
+# Settings tried by the grid search: 1,260 in all.
+FOREST_GRID = {
+    "n_trees": [150, 200, 250, 300, 350],
+    "max_depth": [None, 1, 2, 3, 4, 5, 10],
+    "min_samples_split": [10, 20, 30],
+    "min_samples_leaf": [4, 5, 6, 7],
+    "max_features": ["all", "sqrt", "log2"],
+}
+_SETTING = "n_trees int, max_depth int, min_samples_split int, min_samples_leaf int, max_features string"
+GRID_SCHEMA = f"country string, {_SETTING}, cv_mse double, status string"
 
 
-def _fold_mse(pdf: pd.DataFrame, feats: list[str], params: ForestParams, folds: int, seed: int) -> float:
-    """Mean squared error over ``folds`` contiguous, unshuffled folds of a date-ordered series."""
-    X, y = pdf[feats].to_numpy(float), pdf["y"].to_numpy(float)
+def fold_errors(X: np.ndarray, y: np.ndarray, leaf: int, features: str, grid: dict[str, list], folds: int, seed: int) -> dict[tuple, float]:
+    """Mean squared error over contiguous folds, for every ``(trees, depth, rows to split)`` of the grid.
+
+    One forest per fold, with the most trees and the fewest limits, holds all the others.
+    """
+    trees, depths, splits = grid["n_trees"], grid["max_depth"], grid["min_samples_split"]
+    deepest = None if None in depths else max(depths)
+    params = ForestParams(max(trees), deepest, leaf, min(splits), features)
     bounds = np.linspace(0, len(y), folds + 1).astype(int)
-    errs = []
+    errors: dict[tuple, list] = {}
     for a, b in zip(bounds[:-1], bounds[1:]):
         train = np.r_[0:a, b:len(y)]
-        model = fit_forest(X[train], y[train], params, seed)
-        errs.append(np.mean((model.predict(X[a:b]) - y[a:b]) ** 2))
-    return float(np.mean(errs))
+        found = fit_forest(X[train], y[train], params, seed).pruned_predictions(X[a:b], trees, depths, splits)
+        for setting, predicted in found.items():
+            errors.setdefault(setting, []).append(np.mean((predicted - y[a:b]) ** 2))
+    return {setting: float(np.mean(e)) for setting, e in errors.items()}
 
 
-def forest_grid_search(spark: SparkSession, root: str, grid: list[tuple[int, int, int, int]] | None = None,
-                       folds: int = 5) -> DataFrame:
-    """Tune each country's stability forest over a grid with contiguous folds; refit the best setting.
+def grid_errors(frame: DataFrame, grid: dict[str, list], folds: int = 5) -> DataFrame:
+    """Cross-validated error of every setting of ``grid`` for every country.
 
-    Every (country, setting) pair is its own task, so the grid runs in
-    parallel; the best setting per country is chosen with ``min_by`` and then
-    refitted on all the country's rows to report its in-sample error.
+    Each country, leaf size and feature choice is a task of its own; the other
+    settings are read off the forests that it fits.
     """
-    grid = grid or DEFAULT_GRID
     feats = FE.STABILITY_FEATURES
-    frame = feature_frame_table(spark, root, f"{run_dir(spark, 'forest_grid_search')}/features") \
-        .select("country", "event_date", "y", *feats)
-    settings = F.explode(F.array(*[F.struct(F.lit(i).alias("setting"), F.lit(t).alias("n_trees"),
-                                            F.lit(d).alias("max_depth"), F.lit(lf).alias("min_samples_leaf"),
-                                            F.lit(sp).alias("min_samples_split"))
-                                   for i, (t, d, lf, sp) in enumerate(grid)])).alias("g")
-    rows = frame.select("*", settings).select("*", "g.*").drop("g")
     names = [f.split(" ")[0] for f in GRID_SCHEMA.split(", ")]
+    tasks = F.explode(F.array(*[F.struct(F.lit(leaf).alias("min_samples_leaf"), F.lit(m).alias("max_features"))
+                                for leaf in grid["min_samples_leaf"] for m in grid["max_features"]])).alias("g")
+    keys = ["country", "min_samples_leaf", "max_features"]
 
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("event_date")
         if len(pdf) < max(MIN_FEATURE_ROWS, folds * 2):
-            return report_row(pdf, ["country", "setting"], names, f"skipped: {len(pdf)} feature rows")
-        first = pdf.iloc[0]
-        params = ForestParams(int(first["n_trees"]), int(first["max_depth"]), int(first["min_samples_leaf"]),
-                              int(first["min_samples_split"]), "all")
-        mse = _fold_mse(pdf, feats, params, folds, key_seed(first["country"]))
-        return pd.DataFrame([{"country": first["country"], "setting": int(first["setting"]),
-                              "n_trees": params.n_trees, "max_depth": params.max_depth,
-                              "min_samples_leaf": params.min_samples_leaf,
-                              "min_samples_split": params.min_samples_split, "cv_mse": mse, STATUS: "ok"}])
-
-    scored = for_each_key(rows, ["country", "setting"], score, GRID_SCHEMA).where(F.col(STATUS) == "ok")
-    best = scored.groupBy("country").agg(F.min_by(F.struct(*[c for c in names if c not in ("country", STATUS)]),
-                                                  F.col("cv_mse")).alias("b")).select("country", "b.*")
-    refit_rows = frame.join(best, "country")
-    refit_schema = GRID_SCHEMA.replace(", status string", ", refit_rmse double, rows bigint, status string")
-    refit_names = [f.split(" ")[0] for f in refit_schema.split(", ")]
+            return report_row(pdf, keys, names, f"skipped: {len(pdf)} feature rows")
+        country, leaf, features = pdf[keys].iloc[0]
+        errors = fold_errors(pdf[feats].to_numpy(float), pdf["y"].to_numpy(float), int(leaf), features, grid, folds, key_seed(country))
+        out = pd.DataFrame([(country, t, d, s, leaf, features, e, "ok") for (t, d, s), e in errors.items()], columns=names)
+        return out.astype({"max_depth": "Int64"})
+
+    return for_each_key(frame.select("country", "event_date", "y", *feats, tasks).select("*", "g.*").drop("g"), keys, score, GRID_SCHEMA)
+
+
+def forest_grid_search(spark: SparkSession, root: str, grid: dict[str, list] | None = None, folds: int = 5) -> DataFrame:
+    """Tune each country's stability forest over a grid with contiguous folds; refit the best setting.
+
+    Returns the best setting of each country (``max_depth`` is NULL for no
+    limit), its cross-validated error, and the in-sample error of the forest
+    that is refitted on all the country's rows.
+    """
+    base, feats = run_dir(spark, "forest_grid_search"), FE.STABILITY_FEATURES
+    frame = feature_frame_table(spark, root, f"{base}/features").select("country", "event_date", "y", *feats)
+    write_table(grid_errors(frame, grid or FOREST_GRID, folds), f"{base}/errors")
+    scored = spark.read.parquet(f"{base}/errors")
+    for r in scored.where(F.col(STATUS) != "ok").select("country", STATUS).distinct().collect():
+        log.warning("forest_grid_search: country %s %s", r["country"], r[STATUS])
+    setting = [f.split(" ")[0] for f in _SETTING.split(", ")]
+    # The smallest error; among equals the smallest setting.
+    best = scored.where(F.col(STATUS) == "ok").groupBy("country").agg(F.min(F.struct("cv_mse", *setting)).alias("b")).select("country", "b.*")
+    schema = GRID_SCHEMA.replace(", status string", ", refit_rmse double, rows bigint, status string")
 
     def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("event_date")
         first = pdf.iloc[0]
-        params = ForestParams(int(first["n_trees"]), int(first["max_depth"]), int(first["min_samples_leaf"]),
-                              int(first["min_samples_split"]), "all")
+        depth = None if pd.isna(first["max_depth"]) else int(first["max_depth"])
+        params = ForestParams(int(first["n_trees"]), depth, int(first["min_samples_leaf"]), int(first["min_samples_split"]), first["max_features"])
         X, y = pdf[feats].to_numpy(float), pdf["y"].to_numpy(float)
-        model = fit_forest(X, y, params, key_seed(first["country"]))
-        row = {c: first[c] for c in refit_names if c in pdf.columns}
-        row.update({"refit_rmse": float(np.sqrt(np.mean((model.predict(X) - y) ** 2))), "rows": len(pdf),
-                    STATUS: "ok"})
-        return pd.DataFrame([row], columns=refit_names)
+        error = fit_forest(X, y, params, key_seed(first["country"])).predict(X) - y
+        row = pdf[["country", *setting, "cv_mse"]].head(1).astype({"max_depth": "Int64"})
+        return row.assign(refit_rmse=float(np.sqrt(np.mean(error ** 2))), rows=len(pdf), **{STATUS: "ok"})
 
-    out = for_each_key(refit_rows, "country", refit, refit_schema)
+    out = for_each_key(frame.join(bounded_broadcast(best), "country"), "country", refit, schema)
     return out.where(F.col(STATUS) == "ok").drop(STATUS)

@@ -1,7 +1,10 @@
 import numpy as np
+import pytest
 
 from geopulse.operators.autocorr import fit_arma11, pacf_values
 from geopulse.operators.forest import ForestParams, fit_forest
+from geopulse.plans.forecasts import forest_grid_search, grid_errors
+from geopulse.plans.series import stability_features
 
 
 def test_forest_beats_mean_and_stays_in_range():
@@ -25,6 +28,28 @@ def test_forest_is_reproducible():
     assert np.array_equal(a, b)
 
 
+@pytest.mark.parametrize("depth", [None, 1, 3, 9])
+def test_pruned_forest_equals_one_fitted_that_way(depth):
+    rng = np.random.default_rng(4)
+    X, y = rng.normal(size=(150, 5)), rng.normal(size=150)
+    large = fit_forest(X, y, ForestParams(60, None, 4, 10, "all"), 5)
+    found = large.pruned_predictions(X, [25, 50], [None, 1, 3, 9], [10, 30])
+    for trees in (25, 50):
+        for split in (10, 30):
+            alone = fit_forest(X, y, ForestParams(trees, depth, 4, split, "all"), 5).predict(X)
+            assert np.allclose(found[trees, depth, split], alone)
+
+
+def test_grid_search_picks_the_setting_with_the_least_error(spark, sf001):
+    grid = {"n_trees": [5, 10], "max_depth": [None, 2], "min_samples_split": [10, 30], "min_samples_leaf": [4, 7], "max_features": ["all", "log2"]}
+    frame = stability_features(spark, sf001)
+    errors = grid_errors(frame, grid).where("status = 'ok'").toPandas()
+    assert (errors.groupby("country").size() == 32).all()
+    best = forest_grid_search(spark, sf001, grid).toPandas().set_index("country")
+    assert np.allclose(best.cv_mse.sort_index(), errors.groupby("country").cv_mse.min().sort_index())
+    assert (best.refit_rmse > 0).all()
+
+
 def test_pacf_matches_brute_force():
     rng = np.random.default_rng(1)
     y = np.cumsum(rng.normal(size=200)) * 0.1 + rng.normal(size=200)
