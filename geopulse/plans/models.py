@@ -150,11 +150,16 @@ def event_goldstein_forest(spark: SparkSession, root: str, n_trees: int = 100, s
     return preds
 
 
-def boosted_stability_model(spark: SparkSession, root: str, folds: int = 3, seed: int = 42) -> DataFrame:
+# Settings that the boosted model tries: (trees, depth, learning rate, row sampling, feature sampling, minimum gain).
+BOOSTED_SETTINGS = [(15, 3, 0.1, 0.8, "all", 0.0), (10, 4, 0.1, 1.0, "onethird", 0.0), (10, 3, 0.2, 0.8, "sqrt", 0.01)]
+
+
+def boosted_stability_model(spark: SparkSession, root: str, folds: int = 5, seed: int = 42,
+                            settings: list[tuple] | None = None) -> DataFrame:
     """Squared-error gradient-boosted trees on the stability features, tuned by cross-validation.
 
-    The grid covers trees, depth, learning rate, row sampling, feature
-    sampling and minimum gain; folds are contiguous blocks of each country's
+    ``settings`` lists what to try, by default :data:`BOOSTED_SETTINGS`; each
+    is fitted once per fold.  Folds are contiguous blocks of each country's
     training rows.  The best setting is refitted on all training rows and
     scored on each country's latest fifth.
     """
@@ -166,12 +171,9 @@ def boosted_stability_model(spark: SparkSession, root: str, folds: int = 3, seed
     train = split.where(F.col("part") == "train").withColumn("fold", fold.cast("int"))
     asm = VectorAssembler(inputCols=FE.STABILITY_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="y", lossType="squared", seed=seed)
-    # Settings tried: (trees, depth, learning rate, row sampling, feature sampling, minimum gain).
-    settings = [(15, 3, 0.1, 0.8, "all", 0.0), (10, 4, 0.1, 1.0, "onethird", 0.0),
-                (10, 3, 0.2, 0.8, "sqrt", 0.01)]
     grid = [{gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: lr, gbt.subsamplingRate: sub,
-             gbt.featureSubsetStrategy: fs, gbt.minInfoGain: g} for t, d, lr, sub, fs, g in settings]
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, foldCol="fold", seed=seed,
+             gbt.featureSubsetStrategy: fs, gbt.minInfoGain: g} for t, d, lr, sub, fs, g in settings or BOOSTED_SETTINGS]
+    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, seed=seed,
                         evaluator=RegressionEvaluator(labelCol="y", metricName="mse"),
                         parallelism=len(grid))
     model = cv.fit(asm.transform(train))
