@@ -1,13 +1,11 @@
-"""Remove passages that repeat earlier text, by winnowing over line hashes.
-
-Every window of consecutive lines that holds ``MIN_WORDS`` words selects its
-line with the smallest hash as a fingerprint.  A selection depends on nothing
-but the window, so two texts that share a run of lines with that many words
-also share the fingerprints of its windows.  From each fingerprint the match is
-extended both ways: a line of the same window is known by all lines that connect
-it to the fingerprint.  A line whose connection already stood in an earlier text
-is repeated, and runs of repeated lines are deleted if they have
-``MIN_WORDS`` words together.
+"""Remove passages that repeat earlier text, by hashes of windows of lines.
+
+A window is the shortest run of consecutive lines with ``MIN_WORDS`` words that
+begins at a given line, or that ends there.  Any run of lines with ``MIN_WORDS`` words is
+covered by the windows that lie in it: each line is in the shortest window that
+ends there, or else in the one that begins with the run.  A window whose lines
+already stood together at an earlier place is therefore all it takes to know
+repeated lines, wherever the repeated passage begins and ends.
 """
 
 from __future__ import annotations
@@ -30,52 +28,50 @@ def _lines(text: Column) -> Column:
         (F.length(x["t"]) - F.length(F.replace(x["t"], F.lit(" "), F.lit(""))) + 1).alias("w")))
 
 
-def _fingerprints(lines: Column, min_words: int) -> Column:
-    """Pairs of a fingerprint and a line that share a window, as ``fingerprint * 2^32 + line``.
+def _windows(lines: Column, min_words: int) -> Column:
+    """``(first, last, key)`` of the shortest window from each line and of the shortest one up to each line.
 
-    A window begins at any line and ends where it has ``min_words`` words.  As
-    each line has a word, it spans ``min_words`` lines at most.
+    Each line is written down once per word, so the window of any word ends
+    ``min_words`` words on.  A line alone needs no more than ``min_words`` words.
     """
-    def pairs(_: Column, k: Column) -> Column:
-        start = F.struct(F.lit(0).alias("w"), F.lit(None).cast("long").alias("h"), F.lit(0).alias("at"), F.lit(0).alias("j"))
-        window = F.aggregate(F.slice(lines, k + 1, F.lit(min_words)), start, lambda a, x: F.when(a["w"] >= min_words, a).otherwise(F.struct(
-            (a["w"] + x["w"]).alias("w"), F.when(a["h"] < x["h"], a["h"]).otherwise(x["h"]).alias("h"),
-            F.when(a["h"] < x["h"], a["at"]).otherwise(a["j"]).alias("at"), (a["j"] + 1).alias("j"))))
-        return let(window, lambda g: F.when(g["w"] >= min_words, F.transform(
-            F.sequence(k, k + g["j"] - 1), lambda line: F.shiftleft((k + g["at"]).cast("long"), 32) + line))
-            .otherwise(F.array().cast("array<bigint>")))
+    owners = F.flatten(F.transform(lines, lambda x, k: F.array_repeat(k, F.least(x["w"], F.lit(min_words)))))
 
-    return F.array_distinct(F.flatten(F.transform(lines, pairs)))
+    def bounds(owner: Column) -> Column:
+        def window(first: Column, word: Column) -> Column:
+            last = F.get(owner, word + (min_words - 1))
+            begins = ~F.get(owner, word - 1).eqNullSafe(first)
+            ends = ~F.get(owner, word + min_words).eqNullSafe(last)
+            return F.when(last.isNotNull() & (begins | ends), F.shiftleft(first.cast("long"), 32) + last)
+        return F.array_compact(F.array_distinct(F.transform(owner, window)))
 
+    def keyed(first: Column, last: Column, hashes: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, first + 1, last - first + 1)).alias("key"))
 
-def _connections(lines: Column, pairs: Column) -> Column:
-    """``(k, w, key)`` for each pair: the line's number, its words, and a hash of all lines from one to the other."""
-    def key(mark: Column, k: Column) -> Column:
-        first = F.least(k, mark)
-        between = F.transform(F.slice(lines, first + 1, F.greatest(k, mark) - first + 1), lambda x: x["h"])
-        return F.struct(k.alias("k"), F.get(lines, k)["w"].alias("w"), F.xxhash64(F.signum(k - mark), between).alias("key"))
-
-    return F.transform(pairs, lambda p: key(F.shiftright(p, 32).cast("int"), p.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))
+    return let(F.transform(lines, lambda x: x["h"]), lambda hashes: F.transform(let(owners, bounds), lambda b: keyed(
+        F.shiftright(b, 32).cast("int"), b.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"), hashes)))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs of lines to delete: ``doc_key, first, last``, counted among the lines that hold a word."""
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.explode(let(
-        _lines(F.col("text")), lambda lines: let(_fingerprints(lines, min_words), lambda pairs: _connections(lines, pairs)))).alias("c"))
-    places = materialise(keyed.select("doc_key", "c.k", "c.w", "c.key", F.struct("doc_id", "doc_key", "c.k").alias("place")), "line-keys")
+        _lines(F.col("text")), lambda lines: _windows(lines, min_words))).alias("c"))
+    places = materialise(keyed.select("doc_key", "c.first", "c.last", "c.key", F.struct("doc_id", "doc_key", "c.first").alias("place")), "line-keys")
     earliest = checkpointed(places.groupBy("key").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
                             .where("earliest < latest").select("key", "earliest"))
-    again = (places.join(earliest, "key").where("place > earliest").groupBy("doc_key", "k").agg(F.first("w").alias("w")))
-    island = F.col("k") - F.row_number().over(Window.partitionBy("doc_key").orderBy("k"))
-    return (again.withColumn("island", island).groupBy("doc_key", "island")
-            .agg(F.min("k").alias("first"), F.max("k").alias("last"), F.sum("w").alias("words"))
-            .where(F.col("words") >= min_words).select("doc_key", "first", "last"))
+    again = places.join(earliest, "key").where("place > earliest").groupBy("doc_key", "first").agg(F.max("last").alias("last"))
+    # Windows that touch or overlap make one run.
+    order = Window.partitionBy("doc_key").orderBy("first")
+    apart = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    return (again.withColumn("apart", F.when(apart, 1).otherwise(0)).withColumn("run", F.sum("apart").over(order))
+            .groupBy("doc_key", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).select("doc_key", "first", "last"))
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Delete from each text the passages that stand in an earlier text, or earlier in itself.
 
-    Earlier means a smaller ``doc_id``; null ids come first.  Returns ``row``
+    Earlier means a smaller ``doc_id``; null ids come first.  A passage may
+    overlap its earlier place: of one line many times over, the first one stays.
+    Returns ``row``
     (the whole input row), ``text`` without the deleted lines and
     ``n_deleted``.  Rows equal in id and text count as one document and keep the
     same lines.  A null text stays null.

@@ -201,6 +201,33 @@ def test_repeated_passages(spark, docs, empty):
     assert line_dedup.drop_repeated_runs(empty).count() == 0
 
 
+def plainly_repeated(rows: list[tuple[int, str]]) -> dict[int, list[int]]:
+    """The lines of each text in a run of 50 words or more that also begins at an earlier place, by comparing all runs."""
+    seen, out = set(), {}
+    for i, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            runs = [(b, tuple(lines[a:b])) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 50]
+            gone.update(k for b, run in runs if run in seen for k in range(a, b))
+            seen.update(run for _, run in runs)
+        out[i] = sorted(gone)
+    return out
+
+
+@pytest.mark.parametrize("words", [(60, 40), (25, 25, 3, 4), (3, 4, 25, 25), (10,) * 9, (49,), (20, 29)])
+def test_repeated_passages_go_to_their_last_line(spark, words):
+    line = lambda seed, n: " ".join(prose(seed, n).split())
+    shared = [line(700 + k, n) for k, n in enumerate(words)]
+    rows = [(i, "\n".join([line(i, 30), *shared, line(i + 40, 8), line(i + 80, 45)])) for i in range(3)]
+    rows += [(3, "\n".join([line(3, 9), *shared[1:], *shared, *shared])), (4, "\n".join([line(4, 10)] * 12))]
+    found = {r.row.doc_id: r for r in line_dedup.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    gone = plainly_repeated(rows)
+    assert gone[1] == (list(range(1, 1 + len(words))) if sum(words) >= 50 else [])
+    for i, text in rows:
+        assert found[i].text == "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[i])
+        assert found[i].n_deleted == len(gone[i])
+
+
 def test_licences(spark, docs, empty):
     notices = license_scan.known_notices(spark)
     rows = [(k, f"{prose(k, 40 + k)} {n.notice.upper() if k % 2 else n.notice} {prose(k + 90, 50)}", n.license) for k, n in enumerate(notices.collect())]
