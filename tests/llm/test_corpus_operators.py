@@ -295,6 +295,18 @@ def test_page_texts(spark):
     assert html_extraction.main_texts(docs.limit(0)).count() == 0
 
 
+def test_page_texts_of_a_host_with_several_layouts(spark):
+    article = lambda i: "".join(f"<{tag}>{tag} {i} {k}</{tag}>" for k, tag in enumerate(random.Random(i).choices(["p", "h2", "pre"], k=9)))
+    text = lambda i: " ".join(re.findall(r">([^<>]+)<", article(i)))
+    layouts = [lambda i: f"<div>Read this site every day</div><div>{article(i)}</div>",
+               lambda i: f"<table><tr><td>Our other pages<td>{article(i)}</table><ul><li>Call us</ul>",
+               lambda i: f"<section><h3>Letters</h3><div>{article(i)}</div><p>Write to us</p></section>"]
+    rows = [(i, f"https://c.example/{i}", layouts[0 if i < 40 else 1 if i < 60 else 2](i)) for i in range(75)]
+    rows += [(i, f"https://c.example/{i}", "" if i % 2 else None) for i in range(100, 140)]
+    found = {r.page_id: r.text for r in html_extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: text(i) if i < 100 else "" for i, _, _ in rows}
+
+
 def test_tree_matching():
     a = ("div", (("h1", ()), ("p", ()), ("ul", (("li", ()),))))
     b = ("div", (("p", ()), ("table", ()), ("ul", (("li", ()),))))
