@@ -102,6 +102,10 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.cuts = forced_cuts(self.tokenizer).ravel()
         self.folded = folded_bytes(self.tokenizer)
+        # Added tokens count only as they are spelt, so folding must not produce or hide one.
+        added = [np.frombuffer(t.content.encode(), dtype=np.uint8) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        changes = self.folded != np.arange(256)
+        self.spelt = {self.folded[t].tobytes() for t in added if changes[t].any() or np.isin(t, self.folded[changes]).any()}
         self.cache: dict[bytes, bytes] = {}
         self.limit = cache_fragments
         # Without a decoder of its own, the library joins the tokens by one space.
@@ -132,13 +136,15 @@ class FragmentEncoder:
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
         bounds = _offsets(texts)
-        data = self.folded[np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]]
+        original = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
+        data = self.folded[original]
         bounds = bounds - bounds[0]
         cut = np.zeros(len(data) + 1, dtype=bool)
         if len(data) > 1:
             cut[1:-1] = self.cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         cut[bounds] = True
         at = np.flatnonzero(cut)
+        self._restore_added(data, original)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(at) - 1,
                                        [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
         keyed = pieces.dictionary_encode()
@@ -147,6 +153,15 @@ class FragmentEncoder:
         flat = np.frombuffer(ids.buffers()[2] or b"", dtype="<u4")
         return (flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()))
 
+    def _restore_added(self, data: np.ndarray, original: np.ndarray) -> None:
+        """Put back the original bytes wherever the folded ones spell an added token."""
+        text = data.tobytes() if self.spelt else b""
+        for token in self.spelt:
+            found = text.find(token)
+            while found >= 0:
+                data[found:found + len(token)] = original[found:found + len(token)]
+                found = text.find(token, found + 1)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The text, in UTF-8, that the library's ``decode`` gives with special tokens kept."""
         if self.tokens is None:

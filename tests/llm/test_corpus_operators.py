@@ -189,6 +189,15 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_special_tokens_count_as_spelt(spark):
+    # Made-up texts with and without the tokenizer's special token.
+    texts = ["<|ENDOFTEXT|>", "A<|EndOfText|>B <|endoftext|>C", "Go<|STARTOFTEXT|> <|startoftext|>", "x<|endoftext|><|ENDOFTEXT|>"]
+    t = tokenizer(bpe.WORD_BPE_FILE)
+    found = bpe.encode_and_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found} == {
+        i: t.encode(text, add_special_tokens=False).ids for i, text in enumerate(texts)}
+
+
 def test_repeated_passages(spark, docs, empty):
     shared = "\n".join(prose(50 + k, 18).replace("\n", " ") for k in range(4))
     rows = [(i, f"{prose(i, 60)}\n{shared}\n{prose(i + 500, 60)}") for i in range(10, 16)] + [(1, prose(1, 300)), (2, "short\nline")]
