@@ -36,7 +36,7 @@ _PLAIN = np.zeros(256, dtype=bool)  # bytes that may belong to a letter
 _PLAIN[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _FOLDED = np.where(_PLAIN, np.arange(256), _SPACE).astype(np.uint8)  # the others only separate words
 _FOLDED[65:91] += 32
-_LETTER = np.array([chr(c).isalpha() for c in range(0x10000)])
+_LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -62,7 +62,7 @@ def _characters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text = b"\n".join(words).decode("utf-8", "replace").lower() + "\n"
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4")
     owner = np.cumsum(codes == 10) - (codes == 10)
-    codes = np.where(_LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF), codes & 0xFFFF, _SPACE).astype(np.uint64)
+    codes = np.where(_LETTER[codes], codes & 0xFFFF, _SPACE).astype(np.uint64)
     before = np.concatenate([np.full(1, _SPACE, np.uint64), codes])
     gram, open_ = codes.copy(), np.ones(len(codes), dtype=bool)
     for k in range(1, ORDER):

@@ -264,6 +264,8 @@ def test_language_models(spark, docs, empty):
     assert all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in found)
     by_id = {r.doc_id: r for r in language_id.identify(docs, model).collect()}
     assert [by_id[i].lang_pred for i in (4, 5, 6)] == ["und"] * 3
+    signs = spark.createDataFrame([(1, "😀🎉 🚀"), (2, "😀"), (3, "𐐀𐐁 😀")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.identify(signs, model).orderBy("doc_id").collect()] == [True, True, False]
     foreign = spark.createDataFrame([(1, "zzzz qqqq wwww " * 9)], "doc_id long, text string")
     assert not language_id.identify(foreign, model).first().accepted
     assert language_id.identify(docs, language_id.learn(empty)).where("lang_pred <> 'und'").count() == 0
