@@ -23,8 +23,8 @@ from geopulse.session import ship_package, table_path
 WORD_BPE_FILE = "word_bpe_49k.json"
 # Fragments that a worker remembers; the memory is emptied when it is full.
 CACHE_FRAGMENTS = 1_000_000
-# Bytes of text that are cut and looked up at a time.
-SLICE_BYTES = 16 << 20
+# Bytes of text that are cut, looked up and returned at a time.
+SLICE_BYTES = 1 << 20
 
 _SPACE, _LETTER, _DIGIT, _SYMBOL, _OTHER = range(5)
 
@@ -127,12 +127,8 @@ class FragmentEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; a null text counts as empty."""
         texts = texts.cast(pa.large_binary())
-        part = np.cumsum(np.diff(_offsets(texts))) // SLICE_BYTES
-        start = 0
-        for stop in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]:
-            if stop > start:
-                yield from self._encode_slice(texts.slice(start, stop - start))
-            start = stop
+        for start, length in text_slices(texts):
+            yield from self._encode_slice(texts.slice(start, length))
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
         bounds = _offsets(texts)
@@ -176,6 +172,16 @@ def shared_encoder(tokenizer_json: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_json)
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of texts that hold about ``SLICE_BYTES`` each, at least one text a run."""
+    part = np.cumsum(np.diff(_offsets(texts.cast(pa.large_binary())))) // SLICE_BYTES
+    start = 0
+    for stop in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]:
+        if stop > start:
+            yield start, stop - start
+        start = stop
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     """Where each value of a large binary array begins in its data, and where the last one ends."""
     at = values.buffers()[1]
@@ -225,10 +231,11 @@ def _encoded(docs: DataFrame, folder: str | None, file: str, schema: str, result
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(source.value)
         for batch in batches:
-            rows = [result(ids, encoder.decode(ids)) for ids in encoder.encode(batch.column("text"))]
-            columns = [batch.column("doc_id"), *(list(c) for c in zip(*rows))] if rows else [[] for _ in out]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) if isinstance(c, list) else c.cast(f.type)
-                                              for c, f in zip(columns, out)], schema=out)
+            for start, length in text_slices(batch.column("text")):
+                part = batch.slice(start, length)  # ids and decoded texts of one slice are held at a time
+                rows = [result(ids, encoder.decode(ids)) for ids in encoder.encode(part.column("text"))]
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(out)[1:])]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *columns], schema=out)
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, schema)
 

@@ -238,7 +238,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     so do rows without words.
     """
     dropped = bounded_broadcast(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.alias("d").join(dropped.alias("x"), F.expr("d.doc_id = x.doc_id"), "left_anti")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
