@@ -19,7 +19,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.common import materialise
@@ -104,9 +104,9 @@ def _near(a: str, b: str) -> str:
 
 def linked_fingerprints(nodes: DataFrame) -> DataFrame:
     """``(node, component)`` for the fingerprints ``node`` that link to another one; they are distinct and not null."""
-    dealt = _keyed(nodes).where("node is not null and key is not null").repartition("key")
-    ends = dealt.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    crowded = materialise(dealt.join(ends.hint("shuffle_hash"), "key"), "crowded-keys")
+    under_key = Window.partitionBy("key")
+    crowded = _keyed(nodes).select("*", F.min("node").over(under_key).alias("low"), F.max("node").over(under_key).alias("high"))
+    crowded = materialise(crowded.where("low < high"), "crowded-keys")
     stars = [crowded.where(f"node <> {hub} and {_near('node', hub)}").select(F.col(hub).alias("a"), F.col("node").alias("b"))
              for hub in ("low", "high")]
     first = connected_components(stars[0].unionByName(stars[1]).distinct())

@@ -32,7 +32,7 @@ TOP_TERMS = 10
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 50_000
 # Counts, and sources on one side, that one task compares; more take several tasks.
-TASK_COUNTS = 1_000_000
+TASK_COUNTS = 100_000
 TASK_SOURCES = 1_000
 _CELLS = 1 << 20
 
