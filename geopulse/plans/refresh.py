@@ -13,7 +13,8 @@ from geopulse.operators import features as FE
 from geopulse.operators.joins import with_country_lookup
 from geopulse.plans.common import document_countries
 from geopulse.plans.forecasts import STABILITY_PARAMS, stability_forecast_rows
-from geopulse.plans.ingest import land_archives, load_archived_events, read_archives, report_checksums
+from geopulse.plans.ingest import (land_archives, load_archived_events, read_archives, read_event_table, report_checksums,
+                                   start_event_table)
 from geopulse.schemas import INDEX_SCHEMA, SILVER_EVENT_SCHEMA
 from geopulse.session import run_dir
 from geopulse.sources import archives as AR
@@ -23,12 +24,14 @@ from geopulse.sources.tables import read_country_codes, read_events, read_table,
 log = logging.getLogger("geopulse")
 
 
-def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, out: str | None = None,
+                  event_table: str | None = None) -> DataFrame:
     """Run the whole daily refresh and return the alerts it raises.
 
     1. Land the archives of the day before ``run_date`` (default: the latest
        landing day), report their status and checksums, and bring the event
-       table up to date from them.
+       table up to date from them.  ``event_table`` is the table that a former
+       run left; by default a new one starts from ``news_events``.
     2. Rebuild the country table, silver events (partitioned by day) and the
        gold index (table and CSV export).
     3. Refit every country's forest and publish one prediction table.
@@ -46,10 +49,14 @@ def daily_refresh(spark: SparkSession, root: str, run_date: str | None = None, o
     names = AR.daily_manifest(archives.select(AR.utc_date(F.col("landed_at")).alias("run_date")).distinct()
                               .where(F.col("run_date") == run_day), archives)
     wanted = archives.join(names.where("landed").select("file_name"), "file_name", "left_semi")
-    status = land_archives(wanted, f"{out}/raw").collect()
-    log.info("daily_refresh: landed %s", [(r["file_name"], r["status"]) for r in status])
+    if event_table is None:
+        event_table = f"{out}/events"
+        start_event_table(read_events(spark, root), event_table)
     report_checksums(wanted, read_table(spark, root, "feed_files"))
-    events = load_archived_events(read_events(spark, root), wanted, f"{out}/loaded").drop("source_file")
+    others = land_archives(wanted.where("feed <> 'events'"), f"{out}/raw")
+    status = load_archived_events(spark, event_table, wanted, f"{out}/raw").unionByName(others).collect()
+    log.info("daily_refresh: landed %s", [(r["file_name"], r["status"]) for r in status])
+    events = read_event_table(spark, event_table)
 
     countries = f"{out}/countries"
     write_table(document_countries(spark, root).coalesce(1), countries)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geopulse.operators import events as E
 from geopulse.schemas import INDEX_SCHEMA
-from geopulse.sources import archives as AR
-from geopulse.streaming.sinks import merge_into_partitions, path_exists
+from geopulse.session import ship_package
+from geopulse.sources.landing import land_members
+from geopulse.streaming.sinks import merge_into_partitions
 
 INGEST_SCHEMA = "file_name string, feed string, landed_at timestamp, member string, status string, lines bigint"
 
@@ -21,34 +26,40 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return q
 
 
+def _first_landing(key: tuple, landings: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The first landing of a file name that the stream has not met before."""
+    first = None
+    for rows in landings:
+        rows = rows if first is None else pd.concat([first, rows])
+        first = rows.nsmallest(1, "landed_at")
+    if not seen.exists and first is not None:
+        seen.update((True,))
+        yield first
+
+
 def ingest_archives_stream(landings: DataFrame, checkpoint: str, sink: str, raw_root: str,
                            available_now: bool = True) -> StreamingQuery:
     """Process each newly landed archive name once: land its member and record its status.
 
     ``landings`` is a streaming DataFrame of (file_name, feed, landed_at,
     content).  A name's first landing is processed; later landings of the
-    same name are ignored.  Each batch's status rows go to the sink partition
-    of that batch id, so a replayed batch rewrites its own rows only.
+    same name are ignored.  The stream's own state remembers the names, so a
+    batch costs what it brings, however many archives came before.  Its status
+    rows go to the sink partition of the batch id, so a replayed batch rewrites
+    its own rows only.
     """
+    ship_package(landings.sparkSession)
+    first = (landings.select("file_name", "feed", "landed_at", "content").groupBy("file_name")
+             .applyInPandasWithState(_first_landing, "file_name string, feed string, landed_at timestamp, content binary",
+                                     "seen boolean", "append", GroupStateTimeout.NoTimeout))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = AR.first_landings(batch)
-        if path_exists(spark, sink):
-            done = spark.read.parquet(sink).where(F.col("batch_id") < F.lit(batch_id)).select("file_name")
-            first = first.join(done, "file_name", "left_anti")
-        first = first.cache()
-        if first.isEmpty():
-            first.unpersist()
-            return
-        AR.land_lines(AR.archive_lines(first), raw_root)
-        status = AR.archive_status(first).select("file_name", "feed", "landed_at", "member", "status", "lines")
+        status = land_members(batch, raw_root).select("file_name", "feed", "landed_at", "member", "status", "lines")
         (status.withColumn("batch_id", F.lit(batch_id))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(sink))
-        first.unpersist()
 
-    writer = landings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = first.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

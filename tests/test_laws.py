@@ -1,6 +1,7 @@
 """Laws of the jobs whose output no SQL states exactly (data from TEST_DATA_DIR, sf0.01)."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -87,11 +88,11 @@ def test_landing_twice_changes_nothing(spark, sf001, scratch):
     from geopulse.plans import ingest
     raw = f"{scratch}/raw"
     first = ingest.land_daily_archives(spark, sf001, raw_root=raw)
-    rows_a = spark.read.parquet(raw).select("feed", "member", "line_no", "line").collect()
+    files_a = {p: p.read_bytes() for p in Path(raw).rglob("*") if p.is_file()}
     second = ingest.land_daily_archives(spark, sf001, raw_root=raw)
-    rows_b = spark.read.parquet(raw).select("feed", "member", "line_no", "line").collect()
+    files_b = {p: p.read_bytes() for p in Path(raw).rglob("*") if p.is_file()}
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
-    assert sorted(map(tuple, rows_a)) == sorted(map(tuple, rows_b))
+    assert files_a == files_b and len([p for p in files_a if not p.name.startswith(".")]) == first.where("status = 'ok'").count()
     assert first.where("status = 'corrupt'").count() == 1
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,18 @@ def test_loading_archives_restores_their_days(spark, sf001, scratch):
     days = [n.file_name[:8] for n in ingest.read_archives(spark, sf001).where("feed = 'events'").select("file_name").distinct().collect()]
     before = whole.where(~F.col("DATEADDED").isin(days))
     assert before.count() < whole.count()
-    index = ingest.load_landed_events(spark, sf001, before, f"{scratch}/first")
+    table = f"{scratch}/events"
+    ingest.start_event_table(before, table)
+    untouched = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    index = ingest.load_landed_events(spark, sf001, table, f"{scratch}/first")
+    assert all(p.stat().st_mtime_ns == at for p, at in untouched.items())  # other days' files stay as they are
     assert index.agg(F.sum("loaded")).first()[0] > 0
     columns = ["event_date", "country", "goldstein_wa", "tone_wa"]
     restored = index.select(*[F.round(c, 9).alias(c) if c.endswith("wa") else c for c in columns])
     expected = events.daily_stability_index(spark, sf001).select(*[F.round(c, 9).alias(c) if c.endswith("wa") else c for c in columns])
     assert restored.exceptAll(expected).isEmpty() and expected.exceptAll(restored).isEmpty()
     # Loading once more doubles nothing.
-    held = spark.read.parquet(f"{scratch}/first/events").drop("source_file")
-    again = ingest.load_landed_events(spark, sf001, held, f"{scratch}/second")
+    again = ingest.load_landed_events(spark, sf001, table, f"{scratch}/second")
     assert again.exceptAll(index).isEmpty() and again.count() == index.count()
 
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import io
 import os
 import zipfile
@@ -5,10 +6,13 @@ import zipfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from geopulse.operators.records import with_record_id
 from geopulse.sources import archives as AR
+from geopulse.sources.feeds import read_documents_tsv, read_events_tsv
+from geopulse.sources.landing import land_members
 
 
 def test_record_ids_distinct_and_stable(spark, scratch):
@@ -45,27 +49,48 @@ def test_corrupt_archive_reported_and_others_expanded(spark, scratch):
     arch = spark.createDataFrame(pd.DataFrame({
         "file_name": ["20240101.export.CSV.zip", "20240102.export.CSV.zip"], "feed": ["events", "events"],
         "landed_at": pd.to_datetime(["2024-01-02 09:30", "2024-01-03 09:30"], utc=True), "content": [good, broken]}))
-    status = {r.file_name: r for r in AR.archive_status(arch).collect()}
-    ok = status["20240101.export.CSV.zip"]
-    assert (ok.status, ok.member, ok.member_bytes, ok.lines) == ("ok", "20240101.export.CSV", 11, 2)
-    bad = status["20240102.export.CSV.zip"]
-    assert (bad.status, bad.member, bad.lines) == ("corrupt", None, None)
-    lines = AR.archive_lines(arch).orderBy("line_no").collect()
-    assert [bytes(r.line) for r in lines] == [b"1\ta", b"2\tb", b"3\tc"]
-    assert [r.terminated for r in lines] == [True, True, False]
     raw = os.path.join(scratch, "raw")
-    AR.land_lines(AR.archive_lines(arch), raw)
-    AR.land_lines(AR.archive_lines(arch), raw)
-    assert spark.read.parquet(raw).count() == 3
+    for _ in range(2):  # landing again replaces the file
+        status = {r.file_name: r for r in land_members(arch, raw).collect()}
+        ok = status["20240101.export.CSV.zip"]
+        assert (ok.status, ok.member, ok.member_bytes, ok.lines) == ("ok", "20240101.export.CSV", 11, 2)
+        bad = status["20240102.export.CSV.zip"]
+        assert (bad.status, bad.member, bad.lines) == ("corrupt", None, None)
+        assert landed_files(raw) == {"events/20240101.export.CSV": b"1\ta\n2\tb\n3\tc"}
+    rows = read_events_tsv(spark, f"{raw}/events").select("GLOBALEVENTID", "SQLDATE", "EventCode", "member").collect()
+    assert sorted(map(tuple, rows)) == [(i, t, None, "20240101.export.CSV") for i, t in ((1, "a"), (2, "b"), (3, "c"))]
 
 
-def test_document_lines_by_header_name(spark):
-    rows = [("f", "gkg", "m", 0, b"THEMES\tDATE\tNUMARTS", True), ("f", "gkg", "m", 1, b"A;B;\t20240101\t3", True),
-            ("f", "gkg", "m", 2, b"\t20240102\tx", True)]
-    lines = spark.createDataFrame(rows, AR.LINE_SCHEMA)
-    out = AR.parse_document_lines(lines).orderBy("DATE").collect()
+def landed_files(area):
+    return {os.path.relpath(os.path.join(d, f), area): open(os.path.join(d, f), "rb").read()
+            for d, _, files in os.walk(area) for f in files if not f.startswith(".")}
+
+
+def test_failed_landing_leaves_nothing(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    land = lambda rows: land_members(spark.createDataFrame(rows, "file_name string, feed string, landed_at timestamp, content binary"), raw)
+    when = dt.datetime(2024, 1, 2, 9, 30)
+    land([("a.zip", "events", when, _zip("a", b"old"))])
+    broken = F.when(F.col("file_name") == "b.zip", F.raise_error(F.lit("made up for the test: a source that breaks"))).otherwise(F.col("content"))
+    both = spark.createDataFrame([("a.zip", "events", when, _zip("a", b"new")), ("b.zip", "events", when, b"")],
+                                 "file_name string, feed string, landed_at timestamp, content binary").repartition(2, "file_name")
+    with pytest.raises(Exception, match="made up for the test"):
+        land_members(both.withColumn("content", broken.cast("binary")), raw)
+    assert landed_files(raw) == {"events/a": b"old"} and os.listdir(raw) == ["events"]
+    # A member's own folders do not lead out of the area.
+    land([("c.zip", "events", when, _zip("../../c", b"x"))])
+    assert set(landed_files(raw)) == {"events/a", "events/c"}
+
+
+def test_document_lines_by_header_name(spark, scratch):
+    with open(f"{scratch}/m.csv", "w") as f:
+        f.write("THEMES\tDATE\tNUMARTS\nA;B;\t20240101\t3\n\t20240102\tx\n")
+    with open(f"{scratch}/n.csv", "w") as f:  # one column is not known, one has a line feed's neighbour in it
+        f.write("DATE\tMOOD\tTONE\n20240103\tcalm\t1,2\r3\n")
+    out = read_documents_tsv(spark, scratch).orderBy("DATE").collect()
     assert (out[0].DATE, out[0].THEMES, out[0].NUMARTS, out[0].TONE) == ("20240101", "A;B;", 3, None)
     assert (out[1].THEMES, out[1].NUMARTS) == (None, None)
+    assert (out[2].DATE, out[2].TONE, out[2].member) == ("20240103", "1,2\r3", "n.csv") and len(out) == 3
 
 
 def test_parsed_archives_equal_table_rows(spark, sf001):

@@ -14,9 +14,9 @@ from geopulse.operators.records import with_record_id
 from geopulse.operators.text import theme_tfidf_vectors
 from geopulse.plans.ingest import parse_event_lines
 from geopulse.plans.themes import NAME_TOKENS, name_clusters
-from geopulse.sources import archives as AR
 from geopulse.sources.csv_io import read_csv, write_csv
 from geopulse.sources.feeds import read_documents_tsv
+from geopulse.sources.landing import land_members
 
 
 def damaged_archives(spark):
@@ -33,7 +33,7 @@ def damaged_archives(spark):
 
 def test_damaged_data_is_reported(spark, scratch):
     archives = damaged_archives(spark)
-    assert {r.status for r in AR.archive_status(archives).collect()} == {"corrupt"}
+    assert {r.status for r in land_members(archives, f"{scratch}/raw").collect()} == {"corrupt"}
     archives.write.parquet(f"{scratch}/feed_archives.parquet")
     assert parse_event_lines(spark, scratch).count() == 0
 
