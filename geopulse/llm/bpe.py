@@ -21,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geopulse.session import ship_package, table_path
 
 WORD_BPE_FILE = "word_bpe_49k.json"
-# Fragments that a worker remembers; the memory is emptied when it is full.
-CACHE_FRAGMENTS = 1_000_000
+# Fragments that a worker remembers; the memory is emptied when it is full.  Longer ones seldom repeat.
+CACHE_FRAGMENTS = 200_000
+CACHE_BYTES = 48
+# Fragments that the library encodes at a time; it returns far more than the ids of each.
+ENCODED_AT_ONCE = 5_000
 # Bytes of text that are cut, looked up and returned at a time.
 SLICE_BYTES = 1 << 20
 
@@ -120,9 +123,14 @@ class FragmentEncoder:
         if len(self.cache) + len(new) > self.limit:
             self.cache.clear()
             new = fragments
-        for f, e in zip(new, self.tokenizer.encode_batch_fast([str(f, "utf-8") for f in new], add_special_tokens=False)):
-            self.cache[f] = np.asarray(e.ids, dtype="<u4").tobytes()
-        return [self.cache[f] for f in fragments]
+        found: dict[bytes, bytes] = {}
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[start:start + ENCODED_AT_ONCE]
+            for f, e in zip(part, self.tokenizer.encode_batch_fast([str(f, "utf-8") for f in part], add_special_tokens=False)):
+                found[f] = np.asarray(e.ids, dtype="<u4").tobytes()
+        ids = [found[f] if f in found else self.cache[f] for f in fragments]
+        self.cache.update((f, i) for f, i in found.items() if len(f) <= CACHE_BYTES)
+        return ids
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; a null text counts as empty."""
