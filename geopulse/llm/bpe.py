@@ -244,6 +244,7 @@ def _encoded(docs: DataFrame, folder: str | None, file: str, schema: str, result
                 rows = [result(ids, encoder.decode(ids)) for ids in encoder.encode(part.column("text"))]
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(out)[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *columns], schema=out)
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task with little memory
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(run, schema)
 

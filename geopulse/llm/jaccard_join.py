@@ -73,6 +73,7 @@ def shingle_sets(docs: DataFrame, low_percent: int | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(node, pa.int64()), pa.array([len(s) for s in sets], pa.int32()), grams],
                     names=["doc_id", "node", "n", "grams"])
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task with little memory
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(
         run, "doc_id long, node long, n int, grams array<long>")
