@@ -6,7 +6,7 @@ its share, because its documents are too few even when repeated, is filled up
 and its siblings divide what is left; only what a whole family cannot use goes
 back to the level above.  A leaf then takes a prefix of its documents' tokens
 from seeded epochs: every epoch is its own random order, all earlier epochs are
-taken whole and the last one up to the budget.
+taken whole and the last one up to the document nearest to the budget.
 """
 
 from __future__ import annotations
@@ -109,7 +109,9 @@ def mix(docs: DataFrame, levels: list[Column], weights: dict[str, float] = WEIGH
 
 
 def _prefix_ends(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The last place of each leaf's order whose running token sum stays within ``rest``.
+    """Where each leaf's prefix ends: the running token sum comes as near to ``rest`` as whole documents allow.
+
+    The document that crosses the budget is taken if at least half of it fits.
 
     Sums over slices of the order find the slice where the budget ends; only
     that slice's rows are then ordered, so no task sees a whole leaf.
@@ -124,7 +126,7 @@ def _prefix_ends(rows: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "slice_no", (F.col("through") - F.col("tokens")).alias("before"))
     inside = Window.partitionBy(*keys).orderBy("place")
     part = (rows.withColumn("slice_no", slice_no).join(bounded_broadcast(split), [*keys, "slice_no"])
-            .withColumn("through", F.col("before") + F.sum("n").over(inside)).where("through <= rest")
+            .withColumn("through", F.col("before") + F.sum("n").over(inside)).where("through - n / 2 <= rest")
             .groupBy(*keys).agg(F.max("place").alias("last_place")))
     return whole.unionByName(part).groupBy(*keys).agg(F.max("last_place").alias("last_place"))
 

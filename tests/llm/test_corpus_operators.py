@@ -277,7 +277,12 @@ def test_mixing(spark, docs, empty):
     total = 12_000
     mixed = mixing.mix(table, [F.lit("d"), table.lang, table.source], {"d/en": 1.0, "d/de": 1.0}, budget=total).cache()
     tokens = {r.p1: r.n for r in mixed.groupBy("leaf.p1").agg(F.sum("n_tokens").alias("n")).collect()}
-    assert all(total / 2 - 60 <= n <= total / 2 for n in tokens.values())
+    assert all(abs(n - total / 2) <= 3 * 16 / 2 for n in tokens.values())  # half a document for each of three sources
+    # Both sources are to fill 800 tokens; one has only documents of 1,000.
+    uneven = spark.createDataFrame([(i, "x" * (4_000 if i < 5 else 40), "en", "long" if i < 5 else "short") for i in range(505)],
+                                   "doc_id long, text string, lang string, source string")
+    filled = mixing.mix(uneven, [uneven.lang, uneven.source], {}, budget=1_600)
+    assert {r.p1: r.n for r in filled.groupBy("leaf.p1").agg(F.sum("n_tokens").alias("n")).collect()} == {"long": 1_000, "short": 800}
     # German can't fill nine tenths of a large budget; English takes what is left.
     large = mixing.mix(table, [F.lit("d"), table.lang, table.source], {"d/en": 1.0, "d/de": 9.0}, budget=70_000, max_epochs=2).cache()
     taken = {r.p1: r for r in large.groupBy("leaf.p1").agg(F.sum("n_tokens").alias("n"), F.max("epoch").alias("e")).collect()}
@@ -318,6 +323,22 @@ def test_page_texts_of_a_host_with_several_layouts(spark):
     assert found == {i: text(i) if i < 100 else "" for i, _, _ in rows}
 
 
+def test_names_do_not_cost_a_page_its_article(spark):
+    inner = lambda i: f"<h2>Ingredients</h2><p>Recipe {i} with {i} eggs</p>"
+    wraps = ['<html class="no-search"><body class="single has-sidebar"><article>{}</article></body></html>',
+             '<article class="post comments-open">{}</article>', '<main id="search-results">{}</main>', '<main class="search">{}</main>']
+    rows = [(i, "https://d.example/r", wraps[i % 4].format(inner(i)) + '<div class="site-footer">Bye</div>') for i in range(24)]
+    found = html_extraction.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Ingredients Recipe {i} with {i} eggs" for i in range(24)}
+
+
+def test_very_long_pages_are_matched_in_one_pass():
+    rng = random.Random(1)
+    blocks = [rng.choice([("p", ()), ("h2", ()), ("ul", (("li", ()),)), ("pre", ())]) for _ in range(10_000)]
+    score, pairs = html_extraction.match_trees(("div", tuple(blocks)), ("div", tuple(blocks[:4_000] + blocks[4_002:])))
+    assert score == len(pairs) and len({i for i, _ in pairs}) == len({j for _, j in pairs}) == len(pairs) > 9_000
+
+
 def test_tree_matching():
     a = ("div", (("h1", ()), ("p", ()), ("ul", (("li", ()),))))
     b = ("div", (("p", ()), ("table", ()), ("ul", (("li", ()),))))
