@@ -100,10 +100,11 @@ def documents_drop_report(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_documents(spark: SparkSession, root: str) -> DataFrame:
     """Filtered documents of the top countries with themes, each with a stable record id."""
-    return _kept(spark, root, with_record_id(read_table(spark, root, "news_docs")))
+    return kept_rows(spark, root, with_record_id(read_table(spark, root, "news_docs")))
 
 
-def _kept(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+def kept_rows(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that get labelled: filtered, with themes, about a top country."""
     filtered = D.filter_documents(docs).where(F.col("THEMES").isNotNull())
     return keep_keys(filtered, document_countries(spark, root), "country", bounded=True)
 
@@ -150,7 +151,7 @@ def country_tone_index(spark: SparkSession, root: str) -> DataFrame:
     A second indicator beside the stability index.  Documents without a tone
     count in ``docs`` but not in the mean, which is NULL when no articles stand behind it.
     """
-    kept = _kept(spark, root, read_documents(spark, root))
+    kept = kept_rows(spark, root, read_documents(spark, root))
     articles = F.when(F.col("tone_avg").isNotNull(), F.col("NUMARTS"))
     return kept.groupBy("country", "doc_date").agg(
         F.try_divide(F.sum(F.col("tone_avg") * articles), F.sum(articles)).alias("tone_index"),
