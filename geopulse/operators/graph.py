@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.session import shared_dir
+from geopulse.session import shared_dir, ship_package
+
+# Edges (16 bytes each, counted twice) up to which one task finds all components; more are joined step by step.
+ONE_TASK_EDGES = 1_000_000
 
 
 def _kept(df: DataFrame) -> DataFrame:
@@ -14,15 +21,40 @@ def _kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all edges of one task; each root is hung below the smallest root that it meets."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    a, b = (np.concatenate([x.column(c).to_numpy() for x in held]) for c in ("a", "b"))
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = place[:len(a)], place[len(a):]
+    root = np.arange(len(nodes))
+    while True:
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            break
+        np.minimum.at(root, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], names=["node", "component"])
+
+
+def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` ``(a, b)``; a component is named by its smallest node.
 
-    Each step takes the smallest label among a node's neighbours, then follows
-    labels to their own labels, so that long chains shrink quickly.  All steps
-    are joins and sums over the edge table; nothing is gathered on the driver.
+    Nodes are 64-bit integers.  A table of few edges, by count, is solved in one
+    task.  For a larger one, each step takes the smallest label among a node's
+    neighbours, then follows labels to their own labels, so that long chains
+    shrink quickly; all steps are joins and sums over the edge table.  Nothing
+    is gathered on the driver.
     """
     both = _kept(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
                  .where("a <> b").distinct())
+    if both.count() <= 2 * one_task_edges:
+        ship_package(edges.sparkSession)
+        return _kept(both.where("a < b").coalesce(1).mapInArrow(_components, "node long, component long"))
     labels = _kept(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
                    .select("node", F.least("node", "least").alias("component")))
     while True:

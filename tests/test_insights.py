@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+from geopulse.operators.graph import connected_components
 from geopulse.plans import insights
 
 DAY = dt.date(2024, 1, 1)
@@ -51,6 +52,17 @@ def test_stories_join_through_chains(spark, scratch):
     assert written == {e: s for s, es in events.items() for e in es}
 
 
+def test_components_are_the_same_in_one_task_and_in_steps(spark):
+    rng = random.Random(8)
+    edges = [(rng.randrange(-300, 300), rng.randrange(-300, 300)) for _ in range(260)] + [(i, i + 1) for i in range(1000, 1100)] + [(7, 7)]
+    table = spark.createDataFrame(edges, "a long, b long").repartition(5)
+    one, steps = (sorted(map(tuple, connected_components(table, n).collect())) for n in (1_000, 0))
+    assert one == steps and dict(one)[1100] == 1000
+    assert all(component <= node and dict(one)[component] == component for node, component in one)
+    for n in (1_000, 0):
+        assert connected_components(table.limit(0), n).collect() == []
+
+
 def test_briefing_ranks_what_is_unusual(spark):
     day = lambda n: DAY + dt.timedelta(days=n)
     rows = [("AA", day(0), 1.0, ["WAR", "WAR", "ALL"]), ("AA", day(0), None, ["WAR", "ALL", "NEW"]), ("AA", day(1), 5.0, ["ALL"]),
