@@ -7,7 +7,10 @@ per-column result is reshaped into rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +52,7 @@ def cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def describe(df: DataFrame, measures: list[str], probabilities: tuple[float, ...] = (0.25, 0.5, 0.75),
-             accuracy: int = 100_000, bracket_limit: int = 1_000_000) -> DataFrame:
+             accuracy: int = 100_000, bracket_limit: int = 50_000) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per measure.
 
     Quartile p sits at position p*(n-1) of the sorted values, interpolated
@@ -226,18 +229,12 @@ def histogram(df: DataFrame, bins: dict[str, int]) -> DataFrame:
                         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
-# Beyond 40 bandwidths exp(-(d/h)^2/2) underflows to exactly 0.0 in double precision.
-_KERNEL_REACH = 40.0
-
-
 def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid, with Scott's bandwidth.
 
-    h = s * n^(-1/5); the grid runs from min - 3h to max + 3h.  Identical
-    values are counted once with their multiplicity, and each value only
-    visits the grid points within the kernel's numerical reach, so the work
-    grows with the data, not with data x grid.  Needs n >= 2 and s > 0,
-    otherwise the result is empty.
+    h = s * n^(-1/5); the grid runs from min - 3h to max + 3h.  Each task adds
+    its values up on the grid, equal ones at once, and passes on one number per
+    grid point.  Needs n >= 2 and s > 0, otherwise the result is empty.
     """
     v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = v.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
@@ -251,14 +248,18 @@ def density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1)
     last = points - 1
     grid_x = F.when(F.col("point") == last, F.lit(hi)).otherwise(F.lit(lo) + F.col("point") * F.lit(step))
-    reach = _KERNEL_REACH * h
-    first = F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach + lo)) / F.lit(step)).cast("int"))
-    final = F.least(F.lit(last), F.floor((F.col("v") + F.lit(reach - lo)) / F.lit(step)).cast("int"))
-    distinct = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    near = distinct.where(first <= final).select("v", "c", F.explode(F.sequence(first, final)).alias("point"))
-    contrib = near.select("point", (F.col("c") * F.exp(-F.pow(grid_x - F.col("v"), 2)
-                                                       / F.lit(2 * h * h))).alias("k"))
-    sums = contrib.groupBy("point").agg(F.sum("k").alias("k"))
+    xs = np.append(lo + np.arange(last) * step, hi)
+
+    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            values, counts = np.unique(batch.column("v").to_numpy(), return_counts=True)
+            for i in range(0, len(values), 10_000):
+                gap = (xs[:, None] - values[None, i:i + 10_000]) / h
+                total += np.exp(-gap * gap / 2) @ counts[i:i + 10_000]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(points), pa.int32()), pa.array(total)], names=["point", "k"])
+
+    sums = v.mapInArrow(kernel_sums, "point int, k double").groupBy("point").agg(F.sum("k").alias("k"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point"))
     norm = F.lit(n * h * math.sqrt(2 * math.pi))
     return (grid.join(sums, "point", "left")

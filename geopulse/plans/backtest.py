@@ -55,7 +55,9 @@ def rolling_forecasts(spark: SparkSession, index: DataFrame, out: str, params: F
     frame = past.withColumn("country", series).drop("origin", "history_rows")
     write_table(stability_forecast_rows(frame, params, seed_of=_series_seed), f"{out}/forecasts")
     rows = spark.read.parquet(f"{out}/forecasts").withColumnRenamed("country", "series")
-    for r in rows.where(F.col(STATUS) != "ok").select("series", STATUS).collect():
+    short = index.select("country").distinct().join(past.select("country").distinct(), "country", "left_anti").select(
+        F.col("country").alias("series"), F.lit("skipped: no month with enough feature rows before it").alias(STATUS))
+    for r in rows.where(F.col(STATUS) != "ok").select("series", STATUS).unionByName(short).collect():
         log.warning("backtest: %s %s", r["series"], r[STATUS])
     origins = past.select("country", "origin", "history_rows", series.alias("series")).distinct()
     actual = index.select("country", "event_date", F.col("goldstein_wa").alias("value"))

@@ -52,6 +52,12 @@ def _publish(spark: SparkSession, rows: DataFrame, job: str, out: str | None, da
     return table.where(F.col(STATUS) == F.lit("ok")).drop(STATUS)
 
 
+def absent_countries(series: DataFrame, features: DataFrame) -> DataFrame:
+    """Report rows for the countries of ``series`` that are too short to have any feature row."""
+    return (series.select("country").distinct().join(features.select("country").distinct(), "country", "left_anti")
+            .withColumn(STATUS, F.lit("skipped: 0 feature rows")))
+
+
 def stability_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_PARAMS,
                             horizon: int = FE.HORIZON, seed_of: Callable[[str], int] = key_seed) -> DataFrame:
     """Train/test/future predictions of every country, plus report rows for skipped or failed ones."""
@@ -79,13 +85,13 @@ def stability_forecast_rows(frame: DataFrame, params: ForestParams = STABILITY_P
     return for_each_key(rows, "country", fit_score, PREDICTION_SCHEMA)
 
 
-def feature_frame_table(spark: SparkSession, root: str, out: str) -> DataFrame:
+def feature_frame_table(spark: SparkSession, root: str, out: str, index: DataFrame | None = None) -> DataFrame:
     """Write the stability feature frame once and return the written table.
 
     The fit reads it three ways (split, replay horizon, key count), so
     writing it cuts the lineage back to the raw events.
     """
-    write_table(FE.stability_feature_frame(stability_index(spark, root)), out)
+    write_table(FE.stability_feature_frame(stability_index(spark, root) if index is None else index), out)
     return spark.read.parquet(out)
 
 
@@ -93,9 +99,11 @@ def stability_forecast(spark: SparkSession, root: str, params: ForestParams = ST
                        out: str | None = None) -> DataFrame:
     """Fit a forest per country, score its history and its 30-day replay horizon, publish one table."""
     base = run_dir(spark, "stability_forecast")
-    frame = feature_frame_table(spark, root, f"{base}/features")
-    return _publish(spark, stability_forecast_rows(frame, params), "stability_forecast",
-                    out or f"{base}/predictions", "event_date")
+    write_table(stability_index(spark, root), f"{base}/index")
+    index = spark.read.parquet(f"{base}/index")
+    frame = feature_frame_table(spark, root, f"{base}/features", index)
+    rows = stability_forecast_rows(frame, params).unionByName(absent_countries(index, frame), allowMissingColumns=True)
+    return _publish(spark, rows, "stability_forecast", out or f"{base}/predictions", "event_date")
 
 
 def tone_forecast_rows(features: DataFrame, split: DataFrame, days: DataFrame,
@@ -131,7 +139,8 @@ def tone_forecast_from(spark: SparkSession, daily_tone: DataFrame, params: Fores
     features = FE.tone_features(daily_tone)
     split = TS.random_split(features.select("country", "doc_date"), ["country", "doc_date"], 0.8, seed)
     days = daily_tone.groupBy("country").agg(F.count(F.lit(1)).alias("tone_days"))
-    preds = _publish(spark, tone_forecast_rows(features, split, days, params), "tone_forecast", out, "event_date")
+    rows = tone_forecast_rows(features, split, days, params).unionByName(absent_countries(days, features), allowMissingColumns=True)
+    preds = _publish(spark, rows, "tone_forecast", out, "event_date")
     rmse = preds.groupBy("country", "part").agg(F.sqrt(F.avg(F.pow(F.col("y_pred") - F.col("y_real"), 2))).alias("rmse"))
     for r in rmse.collect():
         log.info("tone_forecast: %s %s rmse %.6f", r["country"], r["part"], r["rmse"])

@@ -26,14 +26,15 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("member"), (F.col("_metadata.file_block_start") == 0).alias("in_first_block"))
 
 
-def read_events_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless event files: the 58 columns by position, and ``member``, the file's name."""
+def read_events_tsv(spark: SparkSession, path: str, with_member: bool = False) -> DataFrame:
+    """Headerless event files: the 58 columns by position, and ``member``, the file's name, if asked for."""
     return _lines(spark, path).select(
-        *[_typed(F.get("fields", F.lit(i)), dtype).alias(name) for i, (name, dtype) in enumerate(EVENT_FIELDS)], "member")
+        *[_typed(F.get("fields", F.lit(i)), dtype).alias(name) for i, (name, dtype) in enumerate(EVENT_FIELDS)],
+        *(["member"] if with_member else []))
 
 
-def read_documents_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Document files with a header: columns by name, and ``member``, the file's name.
+def read_documents_tsv(spark: SparkSession, path: str, with_member: bool = False) -> DataFrame:
+    """Document files with a header: columns by name, and ``member``, the file's name, if asked for.
 
     The first line of each file is its header, whatever columns it names.  So
     files may order their columns differently, leave some out or have others.
@@ -48,4 +49,4 @@ def read_documents_tsv(spark: SparkSession, path: str) -> DataFrame:
     for name, dtype in DOCUMENT_FIELDS:
         at = F.array_position("header", name).cast("int")
         columns.append(_typed(F.when(at > 0, F.get("fields", at - 1)), dtype).alias(name))
-    return named.select(*columns, "member")
+    return named.select(*columns, *(["member"] if with_member else []))

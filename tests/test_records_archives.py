@@ -57,7 +57,7 @@ def test_corrupt_archive_reported_and_others_expanded(spark, scratch):
         bad = status["20240102.export.CSV.zip"]
         assert (bad.status, bad.member, bad.lines) == ("corrupt", None, None)
         assert landed_files(raw) == {"events/20240101.export.CSV": b"1\ta\n2\tb\n3\tc"}
-    rows = read_events_tsv(spark, f"{raw}/events").select("GLOBALEVENTID", "SQLDATE", "EventCode", "member").collect()
+    rows = read_events_tsv(spark, f"{raw}/events", with_member=True).select("GLOBALEVENTID", "SQLDATE", "EventCode", "member").collect()
     assert sorted(map(tuple, rows)) == [(i, t, None, "20240101.export.CSV") for i, t in ((1, "a"), (2, "b"), (3, "c"))]
 
 
@@ -87,7 +87,7 @@ def test_document_lines_by_header_name(spark, scratch):
         f.write("THEMES\tDATE\tNUMARTS\nA;B;\t20240101\t3\n\t20240102\tx\n")
     with open(f"{scratch}/n.csv", "w") as f:  # one column is not known, one has a line feed's neighbour in it
         f.write("DATE\tMOOD\tTONE\n20240103\tcalm\t1,2\r3\n")
-    out = read_documents_tsv(spark, scratch).orderBy("DATE").collect()
+    out = read_documents_tsv(spark, scratch, with_member=True).orderBy("DATE").collect()
     assert (out[0].DATE, out[0].THEMES, out[0].NUMARTS, out[0].TONE) == ("20240101", "A;B;", 3, None)
     assert (out[1].THEMES, out[1].NUMARTS) == (None, None)
     assert (out[2].DATE, out[2].TONE, out[2].member) == ("20240103", "1,2\r3", "n.csv") and len(out) == 3
