@@ -96,7 +96,7 @@ def forced_cuts(tokenizer) -> np.ndarray:
 class FragmentEncoder:
     """Encodes batches of texts with a tokenizer, fragment by fragment."""
 
-    def __init__(self, tokenizer_json: str, cache_fragments: int = CACHE_FRAGMENTS):
+    def __init__(self, tokenizer_json: str, cache_fragments: int = CACHE_FRAGMENTS, slice_bytes: int = SLICE_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
@@ -111,6 +111,7 @@ class FragmentEncoder:
         self.spelt = {self.folded[t].tobytes() for t in added if changes[t].any() or np.isin(t, self.folded[changes]).any()}
         self.cache: dict[bytes, bytes] = {}
         self.limit = cache_fragments
+        self.slice_bytes = slice_bytes
         # Without a decoder of its own, the library joins the tokens by one space.
         self.tokens = None
         if self.tokenizer.decoder is None:
@@ -135,7 +136,7 @@ class FragmentEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as 32-bit integers; a null text counts as empty."""
         texts = texts.cast(pa.large_binary())
-        for start, length in text_slices(texts):
+        for start, length in text_slices(texts, self.slice_bytes):
             yield from self._encode_slice(texts.slice(start, length))
 
     def _encode_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -175,14 +176,14 @@ class FragmentEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str) -> FragmentEncoder:
+def shared_encoder(tokenizer_json: str, cache_fragments: int = CACHE_FRAGMENTS, slice_bytes: int = SLICE_BYTES) -> FragmentEncoder:
     """The encoder of this Python worker, kept with its fragments from task to task."""
-    return FragmentEncoder(tokenizer_json)
+    return FragmentEncoder(tokenizer_json, cache_fragments, slice_bytes)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and length of runs of texts that hold about ``SLICE_BYTES`` each, at least one text a run."""
-    part = np.cumsum(np.diff(_offsets(texts.cast(pa.large_binary())))) // SLICE_BYTES
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of texts that hold about ``slice_bytes`` each, at least one text a run."""
+    part = np.cumsum(np.diff(_offsets(texts.cast(pa.large_binary())))) // slice_bytes
     start = 0
     for stop in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]:
         if stop > start:

@@ -42,6 +42,10 @@ BLOCK = 1024
 PERCENTILE = 0.95
 # A segment is closed after the document that reaches this many ids.
 SEGMENT_IDS = 1 << 20
+# Fragments that a worker remembers: a vocabulary that tells capitals apart has many frequent ones.
+CACHE_FRAGMENTS = 1_000_000
+# Bytes of text that are encoded at a time; only their ids are held.
+SLICE_BYTES = 4 << 20
 
 _HEAD = np.dtype([("magic", "S4"), ("block", "<u4"), ("n", "<u8")])
 _BLOCK_HEAD = np.dtype([("base", "<u4"), ("width", "<u2"), ("exceptions", "<u2")])
@@ -150,7 +154,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder = shared_encoder(source.value)
+        encoder = shared_encoder(source.value, CACHE_FRAGMENTS, SLICE_BYTES)
         part, segment, written = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         held: list[np.ndarray] = []
