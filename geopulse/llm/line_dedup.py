@@ -1,11 +1,15 @@
-"""Remove passages that repeat earlier text, by hashes of windows of lines.
+"""Remove passages that repeat earlier text, by winnowing over line hashes.
 
 A window is the shortest run of consecutive lines with ``MIN_WORDS`` words that
-begins at a given line, or that ends there.  Any run of lines with ``MIN_WORDS`` words is
-covered by the windows that lie in it: each line is in the shortest window that
-ends there, or else in the one that begins with the run.  A window whose lines
-already stood together at an earlier place is therefore all it takes to know
-repeated lines, wherever the repeated passage begins and ends.
+begins at a given line, or that ends there.  Every window selects its line with
+the smallest hash as a fingerprint.  The choice depends on nothing but the
+window's own lines, so two texts that share a run of ``MIN_WORDS`` words are
+sure to share a fingerprint.  Fingerprints found at one place only are left out.
+From the others the match is extended both ways, to the ends of each window that
+selected them: a passage is repeated if the same lines surround the fingerprint
+at an earlier place.  Windows that touch or overlap extend it further, line by
+line, until the texts differ.  Passages are compared by 128-bit digests of their
+text, not by the hashes that select fingerprints.
 """
 
 from __future__ import annotations
@@ -13,28 +17,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geopulse.llm.common import ASCII_SPACE, checkpointed, let, materialise
+from geopulse.llm.common import ASCII_SPACE, SPACE_RUN, checkpointed, let, materialise
+from geopulse.operators.joins import bounded_broadcast
 from geopulse.session import table_path
 
 MIN_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
-    """``(i, h, w)`` of each line with a word: its number, hash and word count (words are parted by spaces)."""
-    kept = F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.struct(
+    """``(i, t)`` of each line with a word: its number and its text without outer white space."""
+    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line, i: F.struct(
         i.alias("i"), F.btrim(line, F.lit(ASCII_SPACE)).alias("t"))), lambda x: x["t"] != "")
-    return F.transform(kept, lambda x: F.struct(
-        x["i"].alias("i"), F.xxhash64(x["t"]).alias("h"),
-        (F.length(x["t"]) - F.length(F.replace(x["t"], F.lit(" "), F.lit(""))) + 1).alias("w")))
 
 
 def _windows(lines: Column, min_words: int) -> Column:
-    """``(first, last, key)`` of the shortest window from each line and of the shortest one up to each line.
+    """``(first, last)`` of the shortest window from each line and of the shortest one up to each line, as one long.
 
     Each line is written down once per word, so the window of any word ends
     ``min_words`` words on.  A line alone needs no more than ``min_words`` words.
     """
-    owners = F.flatten(F.transform(lines, lambda x, k: F.array_repeat(k, F.least(x["w"], F.lit(min_words)))))
+    owners = F.flatten(F.transform(lines, lambda x, k: F.array_repeat(k, F.least(F.size(F.split(x["t"], SPACE_RUN)), F.lit(min_words)))))
 
     def bounds(owner: Column) -> Column:
         def window(first: Column, word: Column) -> Column:
@@ -44,21 +46,34 @@ def _windows(lines: Column, min_words: int) -> Column:
             return F.when(last.isNotNull() & (begins | ends), F.shiftleft(first.cast("long"), 32) + last)
         return F.array_compact(F.array_distinct(F.transform(owner, window)))
 
-    def keyed(first: Column, last: Column, hashes: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"), F.xxhash64(F.slice(hashes, first + 1, last - first + 1)).alias("key"))
+    return let(owners, bounds)
 
-    return let(F.transform(lines, lambda x: x["h"]), lambda hashes: F.transform(let(owners, bounds), lambda b: keyed(
-        F.shiftright(b, 32).cast("int"), b.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"), hashes)))
+
+def _fingerprints(lines: Column, min_words: int) -> Column:
+    """``(mark, at, first, last, passage)`` of each window: the smallest line hash, its line, the ends, and the text's digest."""
+    def chosen(texts: Column, marks: Column, first: Column, last: Column) -> Column:
+        return let(F.array_min(F.slice(marks, first + 1, last - first + 1)), lambda least: F.struct(
+            least["mark"].alias("mark"), least["at"].alias("at"), first.alias("first"), last.alias("last"),
+            F.unhex(F.md5(F.array_join(F.slice(texts, first + 1, last - first + 1), "\n"))).alias("passage")))
+
+    return let(F.transform(lines, lambda x: x["t"]), lambda texts: let(
+        F.transform(texts, lambda t, k: F.struct(F.xxhash64(t).alias("mark"), k.alias("at"))), lambda marks: F.transform(
+            _windows(lines, min_words), lambda b: chosen(
+                texts, marks, F.shiftright(b, 32).cast("int"), b.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")))))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs of lines to delete: ``doc_key, first, last``, counted among the lines that hold a word."""
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.explode(let(
-        _lines(F.col("text")), lambda lines: _windows(lines, min_words))).alias("c"))
-    places = materialise(keyed.select("doc_key", "c.first", "c.last", "c.key", F.struct("doc_id", "doc_key", "c.first").alias("place")), "line-keys")
-    earliest = checkpointed(places.groupBy("key").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-                            .where("earliest < latest").select("key", "earliest"))
-    again = places.join(earliest, "key").where("place > earliest").groupBy("doc_key", "first").agg(F.max("last").alias("last"))
+    places = materialise(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), F.explode(let(
+        _lines(F.col("text")), lambda lines: _fingerprints(lines, min_words))).alias("c")).select("doc_id", "doc_key", "c.*"), "fingerprints")
+    spot = F.struct("doc_id", "doc_key", "at")
+    shared = checkpointed(places.groupBy("mark").agg(F.min(spot).alias("earliest"), F.max(spot).alias("latest"))
+                          .where("earliest < latest").select("mark"))
+    matches = places.join(bounded_broadcast(shared), "mark", "left_semi").select(
+        "doc_key", "first", "last", "passage", F.struct("doc_id", "doc_key", "first").alias("place"))
+    earliest = checkpointed(matches.groupBy("passage").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+                            .where("earliest < latest").select("passage", "earliest"))
+    again = matches.join(earliest, "passage").where("place > earliest").groupBy("doc_key", "first").agg(F.max("last").alias("last"))
     # Windows that touch or overlap make one run.
     order = Window.partitionBy("doc_key").orderBy("first")
     apart = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1

@@ -237,6 +237,13 @@ def test_repeated_passages_go_to_their_last_line(spark, words):
         assert found[i].n_deleted == len(gone[i])
 
 
+def test_words_of_repeated_lines_are_parted_by_any_white_space(spark):
+    line = "\t".join(prose(900, 30).split()) + "\n" + "  ".join(prose(901, 19).split())
+    texts = [line, f"{line}\tlast", f"{line}\tlast", line]
+    found = line_dedup.drop_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.row.doc_id: r.n_deleted for r in found.collect()} == {0: 0, 1: 0, 2: 2, 3: 0}
+
+
 def test_licences(spark, docs, empty):
     notices = license_scan.known_notices(spark)
     rows = [(k, f"{prose(k, 40 + k)} {n.notice.upper() if k % 2 else n.notice} {prose(k + 90, 50)}", n.license) for k, n in enumerate(notices.collect())]
