@@ -253,6 +253,41 @@ def test_licences(spark, docs, empty):
     assert license_scan.find_notices(empty, notices).count() == 0
 
 
+def test_any_part_of_a_licence_text_reveals_it(spark):
+    """Quotes of 60 words are found if, and only if, they hold nine tenths of a template; most quotes do."""
+    texts = {r.license: r.notice.split() for r in license_scan.known_notices(spark).collect() if len(r.notice.split()) > 60}
+    rng = random.Random(5)
+    quotes = []
+    for name, words in texts.items():
+        quotes += [(name, " ".join(words[a:a + 60])) for a in (rng.randrange(len(words) - 60) for _ in range(12))]
+    rows = [(k, f"{prose(k, 150)} {quote} {prose(k + 1000, 40)}") for k, (_, quote) in enumerate(quotes)]
+    found = {(r.doc_id, r.license) for r in license_scan.find_notices(
+        spark.createDataFrame(rows, "doc_id long, text string"), license_scan.known_notices(spark)).collect()}
+
+    def shingles(words):
+        return [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+
+    # Plain comparison of each template with each run of shingles of its length.
+    known = [(r.license, r.words) for r in license_scan.known_notices(spark).select("license", F.explode(
+        license_scan._passages(license_scan._words(F.col("notice")))).alias("words")).collect()]
+    whole = {name: set() for name, _ in known}
+    for name, words in known:
+        whole[name].update(shingles(words))
+    plain = set()
+    for name, words in known:
+        wanted = set(shingles(words))
+        if len(words) == 30 and any(len(wanted & other) >= 0.9 * len(wanted) for n, other in whole.items() if n != name):
+            continue
+        for k, text in rows:
+            there = shingles(re.findall(r"[^\W_]+", text.lower()))
+            if len(wanted.intersection(there)) >= 0.9 * len(wanted) and any(
+                    len(wanted.intersection(there[i:i + len(words) - 2])) >= 0.9 * len(wanted) for i in range(len(there))):
+                plain.add((k, name))
+    assert found <= plain and len(found) >= 0.99 * len(plain)
+    right = sum((k, name) in found for k, (name, _) in enumerate(quotes))
+    assert right >= 0.8 * len(quotes), right / len(quotes)
+
+
 def test_language_models(spark, docs, empty):
     def text(lang, seed):
         rng = random.Random(seed)
