@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopulse.functions.calendar import CYCLICAL_COLUMNS, cyclical_columns
+from geopulse.functions.calendar import CYCLICAL_COLUMNS, calendar_fields, cyclical_columns
 from geopulse.operators.timeseries import backfill, lag, rolling_mean, with_position
 
 LAG_ROLL_COLUMNS = ["y_lag1", "y_lag7", "y_lag30", "tone_lag1", "y_roll7", "tone_roll7"]
 STABILITY_FEATURES = CYCLICAL_COLUMNS + LAG_ROLL_COLUMNS
 TONE_FEATURES = CYCLICAL_COLUMNS + ["y_lag1", "y_lag7", "y_lag30", "y_roll7"]
+# The same lags and means with plain calendar fields, which trees can split on directly.
+CALENDAR_COLUMNS = ["day", "week", "month", "year", "weekday"]
+PLAIN_STABILITY_FEATURES = CALENDAR_COLUMNS + LAG_ROLL_COLUMNS
 HORIZON = 30
 
 
@@ -43,6 +46,13 @@ def stability_features(index: DataFrame) -> DataFrame:
     return stability_feature_frame(index).select("country", "event_date", "y", *STABILITY_FEATURES)
 
 
+def plain_stability_features(index: DataFrame) -> DataFrame:
+    """The 11 features with day, ISO week, month, year and weekday (Monday 0) as numbers; same rows as :func:`stability_features`."""
+    fields = calendar_fields(F.col("event_date"), "mon0")
+    return stability_feature_frame(index).select(
+        "country", "event_date", "y", *[fields[name].alias(name) for name in CALENDAR_COLUMNS], *LAG_ROLL_COLUMNS)
+
+
 def tone_features(daily_tone: DataFrame) -> DataFrame:
     """Tone features from a daily economic tone series (``country``, ``doc_date``, ``economic_tone``)."""
     key, order = "country", "doc_date"

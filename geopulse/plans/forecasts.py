@@ -134,12 +134,23 @@ def tone_forecast_rows(features: DataFrame, split: DataFrame, days: DataFrame,
 
 
 def tone_forecast_from(spark: SparkSession, daily_tone: DataFrame, params: ForestParams = TONE_PARAMS,
-                       seed: int = 42, out: str | None = None) -> DataFrame:
-    """Per-country tone forests on a daily economic tone series; logs train and test RMSE per country."""
+                       seed: int = 42, out: str | None = None, min_documents: int = 0) -> DataFrame:
+    """Per-country tone forests on a daily economic tone series; logs train and test RMSE per country.
+
+    Countries with fewer than ``min_documents`` documents (column ``docs``) are reported as skipped.
+    """
+    rare = None
+    if min_documents:
+        docs = daily_tone.groupBy("country").agg(F.sum("docs").alias("n"))
+        rare = docs.where(F.col("n") < min_documents).select(
+            "country", F.format_string("skipped: %d documents", "n").alias(STATUS))
+        daily_tone = daily_tone.join(rare, "country", "left_anti")
     features = FE.tone_features(daily_tone)
     split = TS.random_split(features.select("country", "doc_date"), ["country", "doc_date"], 0.8, seed)
     days = daily_tone.groupBy("country").agg(F.count(F.lit(1)).alias("tone_days"))
     rows = tone_forecast_rows(features, split, days, params).unionByName(absent_countries(days, features), allowMissingColumns=True)
+    if rare is not None:
+        rows = rows.unionByName(rare, allowMissingColumns=True)
     preds = _publish(spark, rows, "tone_forecast", out, "event_date")
     rmse = preds.groupBy("country", "part").agg(F.sqrt(F.avg(F.pow(F.col("y_pred") - F.col("y_real"), 2))).alias("rmse"))
     for r in rmse.collect():

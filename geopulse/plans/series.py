@@ -121,7 +121,7 @@ def gold_csv_round_trip(spark: SparkSession, root: str, out: str | None = None)
     """Export the index as CSV with a header and read it back with the fixed index schema."""
     out = out or f"{run_dir(spark, 'gold_csv_round_trip')}/index_csv"
     write_csv(stability_index(spark, root), out)
-    return read_csv(spark, out, INDEX_SCHEMA, header=True)
+    return read_csv(spark, out, INDEX_SCHEMA, header=True, multi_line=False)
 
 
 def serving_table_round_trip(spark: SparkSession, root: str, country: str = "US", url: str | None = None,

@@ -18,8 +18,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
         .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Read CSV with an explicit schema (never inferred); empty fields read as NULL, ``""`` as an empty string."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True, multi_line: bool = True) -> DataFrame:
+    """Read CSV with an explicit schema (never inferred); empty fields read as NULL, ``""`` as an empty string.
+
+    ``multi_line=False`` lets Spark split large files among tasks; use it where no string holds a line break.
+    """
     # The reader gives unquoted empty fields the null marker; one that no text holds keeps them apart from "".
     return (spark.read.schema(schema).option("header", header).option("nullValue", "\u0000")
-                 .option("mode", "PERMISSIVE").csv(path))
+                 .option("mode", "PERMISSIVE").option("multiLine", multi_line).csv(path))

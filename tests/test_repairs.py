@@ -45,7 +45,7 @@ def test_r_squared_of_constant_series_is_null(spark):
 
 def test_csv_keeps_spaces_and_empty_strings(spark, scratch):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType())])
-    rows = [(" x ", 1), ("", 2), (None, 3), ("y", None)]
+    rows = [(" x ", 1), ("two\nlines, \"quoted\"", 4), ("", 2), (None, 3), ("y", None)]
     write_csv(spark.createDataFrame(rows, schema), f"{scratch}/csv")
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", schema).collect()), key=str) == sorted(rows, key=str)
 
