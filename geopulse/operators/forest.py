@@ -62,6 +62,7 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
     T, n, p = Xb.shape
     D = n if params.max_depth is None else min(params.max_depth, n)
     M = min(2 ** (min(D, 40) + 1) - 1, 2 * n - 1)
+    leaf = max(1, params.min_samples_leaf)
     feature = np.full((T, M), -1, dtype=np.int64)
     threshold = np.zeros((T, M))
     value = np.zeros((T, M))
@@ -71,102 +72,105 @@ def _grow(Xb: np.ndarray, yb: np.ndarray, params: ForestParams, rng: np.random.G
     rows = np.zeros((T, M), dtype=np.int64)
     rows[:, 0] = n
     level, used = np.zeros(T, dtype=np.int64), np.ones(T, dtype=np.int64)  # where this level begins, nodes so far
-    tix = np.arange(T)[:, None]
-    node = np.zeros((T, n), dtype=np.int64)
     value[:, 0] = yb.mean(axis=1)
-    order = np.argsort(Xb, axis=1, kind="stable")
-    pos = np.arange(n)
-    # Flat-index bases: element (t, i, j) of a T x n x p array is at t*n*p + i*p + j.
-    b3 = (np.arange(T) * n * p)[:, None, None]
-    b2 = (np.arange(T) * n)[:, None, None]
-    jj = np.arange(p)[None, None, :]
-    Xf, yf = Xb.ravel(), yb.ravel()
-    small = np.int8 if M < 127 else np.int16 if M < 32_767 else np.int32
-    for _ in range(D):
-        # Group each sorted column by node, keeping value order inside a node
-        # (a stable radix sort of small node numbers).
-        node_sorted = np.take(node.ravel(), b2 + order).astype(small)
-        g = np.argsort(node_sorted, axis=1, kind="stable")
-        lin = b3 + g * p + jj
-        order = np.take(order.ravel(), lin)
-        seg = np.take(node_sorted.ravel(), lin)[:, :, 0].astype(np.int64)
-        xs = np.take(Xf, b3 + order * p + jj)
-        ys = np.take(yf, b2 + order)
-        cs = np.cumsum(ys, axis=1)
-        csf = cs.ravel()
-        start_flag = np.ones((T, n), dtype=bool)
-        start_flag[:, 1:] = seg[:, 1:] != seg[:, :-1]
-        start = np.maximum.accumulate(np.where(start_flag, pos, 0), axis=1)
-        end_flag = np.ones((T, n), dtype=bool)
-        end_flag[:, :-1] = start_flag[:, 1:]
-        end = np.minimum.accumulate(np.where(end_flag, pos, n - 1)[:, ::-1], axis=1)[:, ::-1]  # last index
-        before = np.where((start > 0)[:, :, None],
-                          np.take(csf, b3 + np.maximum(start - 1, 0)[:, :, None] * p + jj), 0.0)
-        tot = np.take(csf, b3 + end[:, :, None] * p + jj) - before
-        ls = cs - before
-        nl = (pos[None, :] - start + 1).astype(float)[:, :, None]
-        nr = (end - pos[None, :]).astype(float)[:, :, None]
-        size = end - start + 1
+    # Samples are numbered through all trees, and so are nodes.
+    yf = yb.ravel()
+    yf2 = yf * yf
+    first_node = (np.arange(T) * M)[:, None]
+    node = np.zeros((T, n), dtype=np.int64)
+    flat = (first_node + node).ravel()
+    sums, counts = np.bincount(flat, weights=yf, minlength=T * M), np.bincount(flat, minlength=T * M)
+    # Every column's samples in the order of their nodes and values, without
+    # those at the front that ended in a leaf; ``carry`` is the sum of these.
+    X = np.ascontiguousarray(Xb.transpose(2, 0, 1))
+    order = np.argsort(X, axis=2, kind="stable") + (np.arange(T) * n)[:, None]
+    xs = np.take(X.reshape(p, -1), order + (np.arange(p) * T * n)[:, None, None])
+    carry = np.zeros((p, T))
+    for depth in range(D):
+        m = order.shape[2]
+        width = int((used - level).max())
+        # A sample's place among the nodes of this level, 0 if it ended in a leaf.
+        place = np.maximum(node - level[:, None] + 1, 0).astype(np.uint8 if width < 255 else np.uint16 if width < 65_535 else np.int64).ravel()
+        if depth:
+            # A stable radix sort of small numbers keeps the value order inside a node.
+            lin = np.argsort(np.take(place, order), axis=2, kind="stable")
+            lin += (np.arange(p * T) * m).reshape(p, T, 1)
+            order, xs = np.take(order, lin), np.take(xs, lin)
+        cs = np.empty((p, T, m + 1))
+        cs[:, :, 0] = carry
+        np.take(yf, order, out=cs[:, :, 1:])
+        np.cumsum(cs, axis=2, out=cs)
+        seg = np.take(place, order[0])
+        flag = np.ones((T, m), dtype=bool)
+        flag[:, 1:] = seg[:, 1:] != seg[:, :-1]
+        start = np.flatnonzero(flag)
+        size = np.diff(np.append(start, T * m))
+        at_level = seg.ravel()[start].astype(np.int64) - 1
+        active = (at_level >= 0) & (size >= params.min_samples_split) & (size >= 2 * leaf)
+        allowed = np.argsort(rng.random((T, width, p)), axis=2) < k if k < p else None
+        if not active.any():
+            break
+        start, size, at_level = start[active], size[active], at_level[active]
+        tree = start // m
+        # All places where a node can be split with enough samples on both sides.
+        places = size - 2 * leaf + 1
+        begin = np.cumsum(places) - places
+        of = np.repeat(np.arange(len(start)), places)
+        nl = np.arange(len(of)) - begin[of] + leaf
+        nr = size[of] - nl
+        at = start[of] + nl - 1
+        columns = np.arange(p)[:, None] if allowed is None else np.nonzero(allowed[tree, at_level])[1].reshape(-1, k).T
+        cs_at = columns * (T * (m + 1)) + start + tree  # the sum before each node
+        before = np.take(cs, cs_at)
+        total = np.take(cs, cs_at + size) - before
+        rises = np.zeros((p, T, m), dtype=bool)
+        np.greater(xs[:, :, 1:], xs[:, :, :-1], out=rises[:, :, :-1])
+        ls = np.take(cs, np.take(cs_at, of, axis=1) + nl) - np.take(before, of, axis=1)
         # A node's squared error after a split is its total sum of squares minus
         # ls^2/nl + rs^2/nr, so the best split maximises that score.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = ls * ls / nl + (tot - ls) ** 2 / nr
-        nxt = np.concatenate([xs[:, 1:], xs[:, -1:]], axis=1)
-        active = ((seg >= level[:, None]) & (size >= params.min_samples_split)
-                  & (size >= 2 * params.min_samples_leaf))
-        valid = (active[:, :, None] & (nl >= params.min_samples_leaf) & (nr >= params.min_samples_leaf)
-                 & (nxt > xs))
-        if k < p:
-            allowed = np.argsort(rng.random((T, int((used - level).max()), p)), axis=2) < k
-            valid &= allowed[tix, np.maximum(seg - level[:, None], 0)]
-        score = np.where(valid, score, -np.inf)
-        best_j = np.argmax(score, axis=2)
-        row_max = np.take_along_axis(score, best_j[:, :, None], axis=2)[:, :, 0]
-        flat_starts = np.flatnonzero(start_flag.ravel())
-        seg_max = np.maximum.reduceat(row_max.ravel(), flat_starts)
-        lengths = np.diff(np.append(flat_starts, T * n))
-        cand = np.where(row_max.ravel() == np.repeat(seg_max, lengths), np.arange(T * n), T * n)
-        first = np.minimum.reduceat(cand, flat_starts)
-        st_t, st_i = np.divmod(flat_starts, n)
-        flat_node = (tix * M + node).ravel()
-        node_sum = np.bincount(flat_node, weights=yb.ravel(), minlength=T * M)
-        node_sq = np.bincount(flat_node, weights=(yb * yb).ravel(), minlength=T * M)
-        node_cnt = np.bincount(flat_node, minlength=T * M)
-        seg_flat = st_t * M + seg[st_t, st_i]
-        parent_sse = node_sq[seg_flat] - node_sum[seg_flat] ** 2 / np.maximum(node_cnt[seg_flat], 1)
-        best_sse = node_sq[seg_flat] - seg_max
+        rs = np.take(total, of, axis=1) - ls
+        score = ls * ls / nl + rs * rs / nr
+        in_column = columns if allowed is None else np.take(columns, of, axis=1)
+        score[~np.take(rises, in_column * (T * m) + at)] = -np.inf
+        row_max = score.max(axis=0)
+        seg_max = np.maximum.reduceat(row_max, begin)
+        first = np.minimum.reduceat(np.where(row_max == seg_max[of], np.arange(len(of)), len(of)), begin)
+        number = tree * M + level[tree] + at_level
+        squares = np.bincount(flat, weights=yf2, minlength=T * M)[number]
+        parent_sse = squares - sums[number] ** 2 / np.maximum(counts[number], 1)
+        best_sse = squares - seg_max
         split = np.isfinite(seg_max) & (best_sse < parent_sse) & (parent_sse > 0)
         if not split.any():
             break
-        at = first[split]
-        t_idx, i_idx = np.divmod(at, n)
-        j_idx = best_j[t_idx, i_idx]
-        k_idx = seg[t_idx, i_idx]
-        lo_x, hi_x = xs[t_idx, i_idx, j_idx], xs[t_idx, i_idx + 1, j_idx]
+        first, t_idx, number = first[split], tree[split], number[split]
+        j_idx = score[:, first].argmax(axis=0)
+        if allowed is not None:
+            j_idx = columns[j_idx, np.flatnonzero(split)]
+        x_at = j_idx * (T * m) + at[first]
+        lo_x, hi_x = np.take(xs, x_at), np.take(xs, x_at + 1)
         thr = 0.5 * (lo_x + hi_x)
-        thr = np.where(thr < hi_x, thr, lo_x)
-        feature[t_idx, k_idx] = j_idx
-        threshold[t_idx, k_idx] = thr
-        gain[t_idx, k_idx] = parent_sse[split] - best_sse[split]
+        feature.ravel()[number] = j_idx
+        threshold.ravel()[number] = np.where(thr < hi_x, thr, lo_x)
+        gain.ravel()[number] = parent_sse[split] - best_sse[split]
         n_splits = np.bincount(t_idx, minlength=T)
         rank = np.arange(len(t_idx)) - (np.cumsum(n_splits) - n_splits)[t_idx]
-        child[t_idx, k_idx] = left = used[t_idx] + 2 * rank
+        child.ravel()[number] = left = used[t_idx] + 2 * rank
+        # Samples before the first node of this level, in every tree, are needed no more.
+        ended = int((seg == 0).sum(axis=1).min())
+        if ended:
+            carry, order, xs = cs[:, :, ended], order[:, :, ended:], xs[:, :, ended:]
         level, used = used, used + 2 * n_splits
         # Move the samples of split nodes to their children.
-        f_node = feature[tix, node]
-        is_split = np.zeros((T, M), dtype=bool)
-        is_split[t_idx, k_idx] = True
-        moving = is_split[tix, node]
-        xv = np.take(Xf, (b2[:, :, 0] + np.arange(n)[None, :]) * p + np.maximum(f_node, 0))
-        go_left = xv <= threshold[tix, node]
-        node = np.where(moving, child[tix, node] + ~go_left, node)
-        flat = (tix * M + node).ravel()
-        sums = np.bincount(flat, weights=yb.ravel(), minlength=T * M).reshape(T, M)
-        counts = np.bincount(flat, minlength=T * M).reshape(T, M)
-        children = np.zeros((T, M), dtype=bool)
-        children[t_idx, left] = children[t_idx, left + 1] = True
-        value = np.where(children & (counts > 0), sums / np.maximum(counts, 1), value)
-        rows = np.where(children, counts, rows)
+        f_node = np.take(feature, flat)
+        moving = np.flatnonzero(f_node >= 0)
+        from_node = flat[moving]
+        right = np.take(X, f_node[moving] * (T * n) + moving) > np.take(threshold, from_node)
+        node.ravel()[moving] = np.take(child, from_node) + right
+        flat = (first_node + node).ravel()
+        sums, counts = np.bincount(flat, weights=yf, minlength=T * M), np.bincount(flat, minlength=T * M)
+        children = np.concatenate([t_idx * M + left, t_idx * M + left + 1])
+        value.ravel()[children] = sums[children] / np.maximum(counts[children], 1)
+        rows.ravel()[children] = counts[children]
     return feature, threshold, value, gain, child, rows
 
 

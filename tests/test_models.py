@@ -40,6 +40,21 @@ def test_pruned_forest_equals_one_fitted_that_way(depth):
             assert np.allclose(found[trees, depth, split], alone)
 
 
+def test_samples_in_leaves_are_not_sorted_again(monkeypatch):
+    sorted_samples, argsort = [], np.argsort
+
+    def counted(a, *args, **kwargs):
+        sorted_samples.append(a.size)
+        return argsort(a, *args, **kwargs)
+
+    monkeypatch.setattr(np, "argsort", counted)
+    # Every split parts the last ten samples from the others, so the tree is as deep as it can be.
+    X, y = np.arange(160.0)[:, None], 3.0 ** (np.arange(160) // 10)
+    model = fit_forest(X, y, ForestParams(1, None, 10, 20, "all", bootstrap=False), 1)
+    assert (model.chunks[0][0] >= 0).sum() == 15
+    assert sum(sorted_samples) < 0.7 * 160 * len(sorted_samples)
+
+
 def test_grid_search_picks_the_setting_with_the_least_error(spark, sf001):
     grid = {"n_trees": [5, 10], "max_depth": [None, 2], "min_samples_split": [10, 30], "min_samples_leaf": [4, 7], "max_features": ["all", "log2"]}
     frame = stability_features(spark, sf001)
