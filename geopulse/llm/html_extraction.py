@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,6 @@ CONSTANT_PAGES = 4
 BROADCAST_LAYOUTS = 50_000
 # Deeper elements count as part of the one at this depth.
 MAX_DEPTH = 60
-# Pairs of children up to which two blocks are matched in every possible way; beyond, only equal children are paired.
-MATCHED_PAIRS = 40_000
 
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre section summary table tbody td tfoot th thead
@@ -171,53 +170,92 @@ def _size(shape: Shape) -> int:
     return 1 + sum(map(_size, shape[1]))
 
 
+def _match_in_order(weights: np.ndarray, a: list[int], b: np.ndarray) -> tuple[int, list[tuple[int, int]]]:
+    """The heaviest matching of two lists that keeps order, and its pairs from last to first.
+
+    ``weights[a[i], b[j]]`` is what a pair adds.  Of a large table of best sums
+    only some rows are kept; those between are computed again on the way back.
+    """
+    def following(row: np.ndarray, i: int) -> np.ndarray:
+        out = np.zeros_like(row)
+        np.add(row[:-1], weights[a[i]].take(b), out=out[1:])
+        np.maximum(out, row, out=out)
+        return np.maximum.accumulate(out, out=out)
+
+    step = max(isqrt(len(a)) + 1, 1_000_000 // len(b))
+    kept, rows = [], [np.zeros(len(b) + 1, dtype=np.int32)]
+    for i in range(len(a)):
+        if i % step == 0:
+            rows = rows[-1:]
+            kept += rows
+        rows.append(following(rows[-1], i))
+    total, pairs, i, j = int(rows[-1][-1]), [], len(a), len(b)
+    while i and j:
+        start = (i - 1) // step * step
+        if i < len(a):
+            rows = [kept[start // step]]
+            for x in range(start, i):
+                rows.append(following(rows[-1], x))
+        while i > start and j:
+            here = rows[i - start]
+            if here[j] == rows[i - start - 1][j]:
+                i -= 1
+            elif here[j] == here[j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((i, j))
+    return total, pairs
+
+
 def match_trees(a: Shape, b: Shape) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: the largest top-down matching that keeps order, and its pairs of node numbers.
 
     Roots match if their tags are equal; the children's best matching in order
     is found like a longest common subsequence, weighted by their own matchings.
-    Very long lists of children are matched by their equal members alone.
+    Equal parts of a page are compared once.
     """
-    if a[0] != b[0]:
-        return 0, []
-    if len(a[1]) * len(b[1]) > MATCHED_PAIRS:
-        return _match_equal_children(a, b)
-    found = [[match_trees(x, y) for y in b[1]] for x in a[1]]
-    best = [[0] * (len(b[1]) + 1) for _ in range(len(a[1]) + 1)]
-    for i, row in enumerate(found):
-        for j, (score, _) in enumerate(row):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + score)
-    first = [[1 + sum(map(_size, shape[1][:i])) for i in range(len(shape[1]))] for shape in (a, b)]
-    pairs, i, j = [(0, 0)], len(a[1]), len(b[1])
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += [(first[0][i] + x, first[1][j] + y) for x, y in found[i][j][1]]
-    return 1 + best[-1][-1], pairs
-
-
-def _match_equal_children(a: Shape, b: Shape) -> tuple[int, list[tuple[int, int]]]:
-    """As :func:`match_trees`, but each child of ``b`` takes the next equal child of ``a``, in one pass."""
-    as_tuple = lambda shape: (shape[0], tuple(map(as_tuple, shape[1])))  # shapes from JSON are lists
-    a, b = as_tuple(a), as_tuple(b)
-    places: dict[Shape, list[int]] = {}
-    for i, shape in enumerate(a[1]):
-        places.setdefault(shape, []).append(i)
-    first = list(accumulate(map(_size, a[1]), initial=1))
-    pairs, at, node = [(0, 0)], -1, 1
-    for j, shape in enumerate(b[1]):
-        known, size = places.get(shape, []), _size(shape)
-        k = bisect_right(known, at)
-        # A match far ahead would leave the children between without one.
-        if k < len(known) and known[k] - at <= 1 + max(8, len(a[1]) // 100):
-            at = known[k]
-            pairs += [(first[at] + x, node + x) for x in range(size)]
-        node += size
-    return len(pairs), pairs
+    numbers: dict[tuple, int] = {}  # of every different shape, children first
+
+    def number(shape: Shape) -> int:
+        key = (shape[0], tuple(map(number, shape[1])))
+        return numbers.setdefault(key, len(numbers))
+
+    top = number(a), number(b)
+    shapes, sizes = list(numbers), []
+    for _, children in shapes:
+        sizes.append(1 + sum(sizes[c] for c in children))
+
+    @cache
+    def children_matched(x: int, y: int) -> tuple[int, list[tuple[int, int]]]:
+        one, two = shapes[x][1], shapes[y][1]
+        # Equal first children always belong together.
+        same = next((i for i, (c, d) in enumerate(zip(one, two)) if c != d), min(len(one), len(two)))
+        total, pairs = sum(sizes[c] for c in one[:same]), []
+        if same < min(len(one), len(two)):
+            kinds, others = ({c: i for i, c in enumerate(dict.fromkeys(rest))} for rest in (one[same:], two[same:]))
+            weights = np.array([[score(c, d) for d in others] for c in kinds], dtype=np.int32)
+            more, pairs = _match_in_order(weights, [kinds[c] for c in one[same:]], np.array([others[d] for d in two[same:]]))
+            total += more
+        return total, [(i + same, j + same) for i, j in pairs] + [(i, i) for i in reversed(range(same))]
+
+    @cache
+    def score(x: int, y: int) -> int:
+        if x == y:
+            return sizes[x]
+        return 1 + children_matched(x, y)[0] if shapes[x][0] == shapes[y][0] else 0
+
+    def paired(x: int, y: int, at: int, other: int) -> Iterator[tuple[int, int]]:
+        if x == y:
+            yield from zip(range(at, at + sizes[x]), range(other, other + sizes[x]))
+            return
+        yield at, other
+        first, second = (list(accumulate((sizes[c] for c in shapes[z][1]), initial=start + 1)) for z, start in ((x, at), (y, other)))
+        for i, j in children_matched(x, y)[1]:
+            yield from paired(shapes[x][1][i], shapes[y][1][j], first[i], second[j])
+
+    found = score(*top)
+    return found, list(paired(*top, 0, 0)) if found else []
 
 
 @lru_cache(maxsize=4_096)

@@ -381,6 +381,15 @@ def test_very_long_pages_are_matched_in_one_pass():
     assert score == len(pairs) and len({i for i, _ in pairs}) == len({j for _, j in pairs}) == len(pairs) > 9_000
 
 
+def test_long_lists_match_similar_blocks_as_short_ones_do():
+    def page(n, *more):
+        return "div", (("section", (("h2", ()), *more)), ("p", ())) * n
+
+    for n in (2, 150):
+        score, pairs = html_extraction.match_trees(page(n), page(n, ("ul", ())))
+        assert score == len(pairs) == 1 + 3 * n
+
+
 def test_tree_matching():
     a = ("div", (("h1", ()), ("p", ()), ("ul", (("li", ()),))))
     b = ("div", (("p", ()), ("table", ()), ("ul", (("li", ()),))))
