@@ -70,14 +70,21 @@ def pooled_tone_forest_from(spark: SparkSession, shares: DataFrame, seed: int =
     return preds
 
 
+# Documents that one task of the theme forest holds, with a few kilobytes of features and tree weights each.
+FOREST_TASK_ROWS = 5_000
+
+
 def theme_importance(spark: SparkSession, root: str, k: int = 10, size: int = D.VOCABULARY_SIZE,
                      n_trees: int = 100, seed: int = 42, model_out: str | None = None) -> DataFrame:
     """Themes ranked by their importance in a forest predicting a document's negative tone.
 
     Features are the top-``size`` theme flags as a sparse binary vector.  The
     forest is fitted on a seeded 80% of documents; RMSE, MAE and R-squared are
-    logged for the held-out 20%, and the model is saved.
+    logged for the held-out 20%, and the model is saved.  The features are
+    written once, and the fit deals them to as many tasks as there are
+    documents for, in a fixed order, so the forest doesn't depend on the cluster.
     """
+    base = run_dir(spark, "theme_importance")
     docs = D.theme_documents(with_record_id(read_table(spark, root, "news_docs")))
     vocab = D.vocabulary(D.theme_counts(docs), size)
     rows = docs.select("record_id", P.split_list("THEMES", ";").alias("pieces"),
@@ -85,9 +92,12 @@ def theme_importance(spark: SparkSession, root: str, k: int = 10, size: int = D.
     rows = TS.random_split(rows, ["record_id"], 0.8, seed)
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="pieces", outputCol="features", binary=True)
     rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=n_trees, seed=seed)
-    vec = cv.transform(rows)
-    model = rf.fit(vec.where(F.col("part") == "train"))
-    model_out = model_out or f"{run_dir(spark, 'theme_importance')}/model"
+    write_table(cv.transform(rows).select("record_id", "part", "label", "features"), f"{base}/features")
+    vec = spark.read.parquet(f"{base}/features")
+    train = vec.where(F.col("part") == "train")
+    tasks = -(-train.count() // FOREST_TASK_ROWS)
+    model = rf.fit(train.repartition(max(1, tasks), "record_id").sortWithinPartitions("record_id"))
+    model_out = model_out or f"{base}/model"
     model.write().overwrite().save(model_out)
     test = model.transform(vec.where(F.col("part") == "test")).select(
         F.col("label").alias("y_real"), F.col("prediction").alias("y_pred"))

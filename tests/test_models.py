@@ -3,6 +3,7 @@ import pytest
 
 from geopulse.operators.autocorr import fit_arma11, pacf_values
 from geopulse.operators.forest import ForestParams, fit_forest
+from geopulse.plans import models
 from geopulse.plans.forecasts import forest_grid_search, grid_errors
 from geopulse.plans.series import stability_features
 
@@ -101,3 +102,17 @@ def test_grouped_pacf_and_arma_with_short_series(spark):
     assert {r.k for r in p} == {"long"} and len(p) == 5
     a = arma_by_key(log_difference(df, "k", "d", "y"), "k", "d", "d", "lx", 20).collect()
     assert [r.k for r in a] == ["long"] and abs(a[0].phi) < 1 and abs(a[0].theta) < 1
+
+
+def test_theme_forest_deals_documents_to_enough_tasks(spark, sf001, monkeypatch):
+    held, fit = [], models.RandomForestRegressor.fit
+
+    def counted(self, rows):
+        held.extend(rows.select("label").rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(models.RandomForestRegressor, "fit", counted)
+    monkeypatch.setattr(models, "FOREST_TASK_ROWS", 200)
+    top = models.theme_importance(spark, sf001, k=5, size=20, n_trees=2).collect()
+    assert len(held) > 1 and max(held) < 400
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
