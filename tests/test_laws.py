@@ -111,3 +111,8 @@ def test_events_read_the_written_country_table(spark, sf001, scratch):
     a = events.daily_stability_index(spark, sf001, out=f"{scratch}/gold", countries=countries)
     b = events.daily_stability_index(spark, sf001, out=f"{scratch}/gold2")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_theme_models_do_not_count_the_documents_again(spark, sf001):
+    files = themes._theme_vectors(spark, sf001).inputFiles()
+    assert files and not [f for f in files if "news_docs" in f]
