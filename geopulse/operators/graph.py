@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geopulse.session import shared_dir, ship_package
 
-# Edges (16 bytes each, counted twice) up to which one task finds all components; more are joined step by step.
+# Edges (16 bytes each, counted twice) up to which one task finds all components; more are contracted first.
 ONE_TASK_EDGES = 1_000_000
 
 
@@ -45,26 +45,29 @@ def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES)
     """``(node, component)`` for every node of ``edges`` ``(a, b)``; a component is named by its smallest node.
 
     Nodes are 64-bit integers.  A table of few edges, by count, is solved in one
-    task.  For a larger one, each step takes the smallest label among a node's
-    neighbours, then follows labels to their own labels, so that long chains
-    shrink quickly; all steps are joins and sums over the edge table.  Nothing
-    is gathered on the driver.
+    task.  A larger one is first contracted: each node merges into the first of
+    itself and its neighbours in an order shuffled anew for every step, and only edges
+    between merged nodes go on.  Each step leaves a fraction of the nodes, so
+    all steps together cost little more than the first.  They are joins and
+    sums over the edge table; nothing is gathered on the driver.
     """
-    both = _kept(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .where("a <> b").distinct())
-    if both.count() <= 2 * one_task_edges:
-        ship_package(edges.sparkSession)
-        return _kept(both.where("a < b").coalesce(1).mapInArrow(_components, "node long, component long"))
-    labels = _kept(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                   .select("node", F.least("node", "least").alias("component")))
-    while True:
-        seen = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        lower = labels.join(seen, "node").select("node", F.col("component").alias("old"),
-                                                 F.least("component", "near").alias("component"))
-        further = labels.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        moved = _kept(lower.join(further, "component", "left").select(
-            "node", "old", F.least("component", "next").alias("component")))
-        labels = moved.select("node", "component")
-        if moved.where("component <> old").isEmpty():
-            return labels
+    links = _kept(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                  .where("a <> b").distinct())
+    merged = []
+    while links.count() > 2 * one_task_edges:
+        a, b = (F.struct(F.xxhash64(F.lit(len(merged)), c).alias("place"), F.col(c).alias("node")) for c in ("a", "b"))
+        first = links.groupBy("a").agg(F.min(b).alias("near")).select(F.col("a").alias("node"), F.least(a, "near")["node"].alias("into"))
+        merged.append(_kept(first))
+        left, right = (merged[-1].select(F.col("node").alias(c), F.col("into").alias(f"{c}_into")) for c in ("a", "b"))
+        links = _kept(links.join(left, "a").join(right, "b").where("a_into <> b_into")
+                      .select(F.col("a_into").alias("a"), F.col("b_into").alias("b")).distinct())
+    ship_package(edges.sparkSession)
+    found = _kept(links.where("a < b").coalesce(1).mapInArrow(_components, "node long, component long"))
+    if not merged:
+        return found
+    for step in reversed(merged):
+        found = step.join(found.withColumnRenamed("node", "into"), "into", "left").select(
+            "node", F.coalesce("component", "into").alias("component"))
+    found = _kept(found)
+    names = found.groupBy("component").agg(F.min("node").alias("least"))
+    return _kept(found.join(names, "component").select("node", F.col("least").alias("component")))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+from geopulse.operators import graph
 from geopulse.operators.graph import connected_components
 from geopulse.plans import insights
 
@@ -63,6 +64,15 @@ def test_components_are_the_same_in_one_task_and_in_steps(spark):
         assert connected_components(table.limit(0), n).collect() == []
 
 
+def test_a_large_edge_table_soon_fits_one_task(spark, monkeypatch):
+    nodes = random.Random(5).sample(range(10_000), 2_000)  # one long chain in mixed order
+    kept, keep = [], graph._kept
+    monkeypatch.setattr(graph, "_kept", lambda df: kept.append(keep(df)) or kept[-1])
+    found = connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long"), 1_500).collect()
+    assert sorted(map(tuple, found)) == [(n, min(nodes)) for n in sorted(nodes)]
+    assert len(kept) <= 8
+
+
 def test_briefing_ranks_what_is_unusual(spark):
     day = lambda n: DAY + dt.timedelta(days=n)
     rows = [("AA", day(0), 1.0, ["WAR", "WAR", "ALL"]), ("AA", day(0), None, ["WAR", "ALL", "NEW"]), ("AA", day(1), 5.0, ["ALL"]),
