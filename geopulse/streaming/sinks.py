@@ -1,11 +1,12 @@
 """Sinks that merge a micro-batch into a partitioned Parquet table.
 
 Parquet has no row-level MERGE, so a batch rewrites only the partitions it
-touches: the touched partitions are read (pruned by partition value), the
-rows the batch replaces are dropped, the batch is added, and the result is
-staged and written back with dynamic partition overwrite.  Staging cuts the
-lineage from the table being overwritten.  Replaying a batch gives the same
-partitions again.
+touches: the batch is staged, the touched partitions are read (pruned by
+partition value), the rows the batch replaces are dropped, the batch is added,
+and the result is written back with dynamic partition overwrite.  That mode
+puts new files in place of the old ones only after all rows are written, so
+the partitions can be read while they are replaced.  Replaying a batch gives
+the same partitions again.
 """
 
 from __future__ import annotations
@@ -36,21 +37,21 @@ def merge_into_partitions(batch: DataFrame, target: str, partition_col: str, sta
 
     ``kept(current, batch)`` returns the rows of the touched partitions that
     stay; the batch's rows are added to them.  The touched partition values
-    are the distinct values of one micro-batch, a small list.
+    are the distinct values of one micro-batch, a small list.  The batch is
+    computed once; earlier rows of its partitions are read and written once.
     """
     spark = batch.sparkSession
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, target):
-        current = spark.read.schema(batch.schema).parquet(target).where(F.col(partition_col).isin(touched))
-        merged = kept(current, batch).unionByName(batch)
-    else:
-        merged = batch
     # A folder of its own for this attempt: it is new, so removing it afterwards touches nothing else.
     staging = f"{staging}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.parquet(staging).hint("rebalance", partition_col)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy(partition_col).parquet(target))
+    batch.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(batch.schema).parquet(staging)
+    touched = [r[0] for r in staged.select(partition_col).distinct().collect()]
+    if touched:
+        merged = staged
+        if path_exists(spark, target):
+            current = spark.read.schema(batch.schema).parquet(target).where(F.col(partition_col).isin(touched))
+            merged = kept(current, staged).unionByName(staged)
+        (merged.hint("rebalance", partition_col)
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(partition_col).parquet(target))
     remove_own_folder(spark, staging)

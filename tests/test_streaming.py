@@ -9,6 +9,7 @@ from geopulse.plans.common import document_countries, stability_index
 from geopulse.schemas import EVENT_SCHEMA
 from geopulse.sources.tables import read_events, read_table
 from geopulse.streaming import jobs as SJ
+from geopulse.streaming.sinks import merge_into_partitions
 
 
 def _rounds(values, k):
@@ -81,3 +82,19 @@ def test_stream_index_with_watermark_keeps_recent_days(spark, data_root, scratch
     streamed = SJ.read_daily_index(spark, os.path.join(scratch, "index"))
     batch = stability_index(spark, root)
     assert streamed.count() == batch.count()
+
+
+def test_a_merge_computes_its_batch_once_and_keeps_other_days(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            made.add(len(b))
+            yield b
+
+    target, staging = os.path.join(scratch, "days"), os.path.join(scratch, "stage")
+    for rows in ([(1, "a"), (2, "a"), (3, "b")], [(4, "a"), (5, "c")], []):
+        batch = spark.createDataFrame(rows, "id long, day string").mapInPandas(counted, "id long, day string")
+        merge_into_partitions(batch, target, "day", staging, lambda current, b: current.where("id <> 1"))
+    assert made.value == 5
+    assert sorted(map(tuple, spark.read.parquet(target).select("id", "day").collect())) == [(2, "a"), (3, "b"), (4, "a"), (5, "c")]
