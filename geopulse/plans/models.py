@@ -163,6 +163,9 @@ def event_goldstein_forest(spark: SparkSession, root: str, n_trees: int = 100, s
 # Settings that the boosted model tries: (trees, depth, learning rate, row sampling, feature sampling, minimum gain).
 BOOSTED_SETTINGS = [(15, 3, 0.1, 0.8, "all", 0.0), (10, 4, 0.1, 1.0, "onethird", 0.0), (10, 3, 0.2, 0.8, "sqrt", 0.01)]
 
+# Training rows that one task of the boosted trees holds.
+BOOSTED_TASK_ROWS = 50_000
+
 
 def boosted_stability_model(spark: SparkSession, root: str, folds: int = 5, seed: int = 42,
                             settings: list[tuple] | None = None) -> DataFrame:
@@ -172,13 +175,19 @@ def boosted_stability_model(spark: SparkSession, root: str, folds: int = 5, seed
     is fitted once per fold.  Folds are contiguous blocks of each country's
     training rows.  The best setting is refitted on all training rows and
     scored on each country's latest fifth.
+
+    Every level of every tree is a Spark job of its own, so the training rows
+    are dealt to no more tasks than there are rows for: a fit takes no longer
+    with more shuffle partitions.
     """
     features_path = f"{run_dir(spark, 'boosted_stability_model')}/features"
-    write_table(FE.stability_features(stability_index(spark, root)), features_path)
-    frame = spark.read.parquet(features_path)
-    split = TS.time_split(frame, "country", "event_date")
-    fold = F.ntile(folds).over(Window.partitionBy("country").orderBy("event_date")) - 1
-    train = split.where(F.col("part") == "train").withColumn("fold", fold.cast("int"))
+    marked = TS.time_split(FE.stability_features(stability_index(spark, root)), "country", "event_date")
+    fold = F.ntile(folds).over(Window.partitionBy("country", "part").orderBy("event_date")) - 1
+    write_table(marked.withColumn("fold", fold.cast("int")), features_path)
+    split = spark.read.parquet(features_path)
+    train = split.where(F.col("part") == "train")
+    tasks = -(-train.count() // BOOSTED_TASK_ROWS)
+    train = train.coalesce(max(1, tasks))
     asm = VectorAssembler(inputCols=FE.STABILITY_FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="y", lossType="squared", seed=seed)
     grid = [{gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: lr, gbt.subsamplingRate: sub,

@@ -116,3 +116,29 @@ def test_theme_forest_deals_documents_to_enough_tasks(spark, sf001, monkeypatch)
     top = models.theme_importance(spark, sf001, k=5, size=20, n_trees=2).collect()
     assert len(held) > 1 and max(held) < 400
     assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+
+
+def test_boosted_trees_take_no_more_tasks_with_more_shuffle_partitions(spark, monkeypatch):
+    import datetime as dt
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    rows = [(d, c, float(rng.normal()), float(rng.normal())) for c in ("AA", "BB", "CC") for d in days]
+    index = spark.createDataFrame(rows, "event_date date, country string, goldstein_wa double, tone_wa double")
+    tasks, fit = [], models.GBTRegressor.fit
+
+    def counted(self, frame, params=None):
+        tasks.append(frame.rdd.getNumPartitions())
+        return fit(self, frame, params)
+
+    monkeypatch.setattr(models, "stability_index", lambda spark, root: index)
+    monkeypatch.setattr(models.GBTRegressor, "fit", counted)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 20):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            preds = models.boosted_stability_model(spark, "", folds=2, settings=[(2, 2, 0.1, 1.0, "all", 0.0)])
+            found.append([r["y_pred"] for r in preds.orderBy("country", "event_date").collect()])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(tasks) == {1}
+    assert len(found[0]) == 3 * 60 and np.allclose(found[0], found[1], rtol=0, atol=1e-9)
